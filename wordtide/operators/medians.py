@@ -34,6 +34,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wordtide.session import ensure_checkpoint_dir
+
 
 def value_histogram(df: DataFrame, value: str, by: Sequence[str] = (), n_col: str = "n") -> DataFrame:
     """Rows per distinct non-null `value` (within groups `by`): `n`.
@@ -113,7 +115,7 @@ def _running_medians(values: np.ndarray, prior_values: np.ndarray, prior_counts:
         if total:
             a = kth((total + 1) // 2)
             b = a if total % 2 else kth(total // 2 + 1)
-            res[r] = (a + b) / 2
+            res[r] = (a + b) / 2 + 0.0
     return np.asarray(res, dtype=np.float64)
 
 
@@ -146,17 +148,24 @@ def running_median(df: DataFrame, value: str, order: str, by: Sequence[str] = ()
     `blocks` is the number of range partitions (default: the session's shuffle
     partition count); it changes balance and memory per task, never the result.
     With `partitioned=True` the caller has already range-partitioned `df` by
-    (*by, order), and that partitioning is used as the blocks.
+    (*by, order) directly over a scan (so that partitioning is reproducible)
+    and it is used as the blocks without a checkpoint.
     """
     spark = df.sparkSession
     keys = list(by)
     if blocks is None:
         blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if not partitioned:
-        df = df.repartitionByRange(blocks, *keys, order)
-    blocked = df.withColumn("_block", F.spark_partition_id())
+    if partitioned:
+        blocked = df.withColumn("_block", F.spark_partition_id())
+    else:
+        # Range boundaries come from sampling the input; when the input is
+        # itself shuffle output its order varies between runs, so the blocks
+        # are fixed once in a reliable checkpoint that both uses below read.
+        ensure_checkpoint_dir(spark)
+        blocked = (df.repartitionByRange(blocks, *keys, order)
+                     .withColumn("_block", F.spark_partition_id())
+                     .checkpoint(eager=True))
 
-    vtype = df.schema[value].dataType
     hist = (blocked.where(F.col(value).isNotNull())
                    .groupBy(*keys, "_block", F.col(value).cast("double").alias("_v"))
                    .agg(F.count(F.lit(1)).alias("_c")))
@@ -186,9 +195,11 @@ def running_median(df: DataFrame, value: str, order: str, by: Sequence[str] = ()
 
     out_schema = T.StructType([f for f in df.schema.fields if f.name != median_col]
                               + [T.StructField(median_col, T.DoubleType(), True)])
-    group_keys = keys + ["_block"]
-    if vtype is None:
-        raise ValueError(f"unknown column {value}")
-    return (blocked.groupBy(*group_keys)
-                   .cogroup(prefix.groupBy(*group_keys))
+    # Both sides share a lineage, so the histogram's grouping columns get
+    # fresh names before the cogroup.
+    prefix = prefix.select(*[F.col(k).alias(f"_pk{i}") for i, k in enumerate(keys)],
+                           F.col("_block").alias("_pb"), "_v", "_p")
+    prefix_keys = [f"_pk{i}" for i in range(len(keys))] + ["_pb"]
+    return (blocked.groupBy(*keys, "_block")
+                   .cogroup(prefix.groupBy(*prefix_keys))
                    .applyInPandas(_block_kernel(order, value, median_col), schema=out_schema))

@@ -217,11 +217,22 @@ def running_median_unique_words(spark: SparkSession, tables_dir: str, blocks: in
 
 
 def running_median_unique_words_by(spark: SparkSession, tables_dir: str, key: str,
-                                   key_expr=None) -> DataFrame:
-    feed = _unique_counts(spark, tables_dir, *( [key] if key_expr is None else ["received_at"]))
+                                   key_expr=None, blocks: int | None = None) -> DataFrame:
+    """Running median of distinct words per message within groups of `key`.
+
+    The feed is range-partitioned by (key, seq) straight from the scan; copies
+    of an arrival share every column, so removing them by (key, seq) reuses
+    that partitioning, which then serves as the running median's blocks.
+    """
+    if blocks is None:
+        blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = ["seq", "text"] + ([key] if key_expr is None else ["received_at"])
+    feed = read_table(spark, tables_dir, "tweets").select(*cols)
     if key_expr is not None:
         feed = feed.withColumn(key, key_expr)
-    return medians.running_median(feed.select(key, "seq", "n_unique"), "n_unique", "seq", by=[key]) \
+    feed = feed.repartitionByRange(blocks, key, "seq").dropDuplicates([key, "seq"])
+    counts = feed.select(key, "seq", F.coalesce(n_unique(words("text")), F.lit(0).cast("long")).alias("n_unique"))
+    return medians.running_median(counts, "n_unique", "seq", by=[key], partitioned=True) \
         .select(key, "seq", "n_unique", "median")
 
 
@@ -243,3 +254,17 @@ def running_median_unique_words_daily(spark: SparkSession, tables_dir: str) -> D
 def legacy_unique_counts(df: DataFrame, text: str = "text") -> DataFrame:
     """`df` plus n_unique under the old program's rule (empty pieces count)."""
     return df.withColumn("n_unique", F.coalesce(n_unique(legacy_words(text)), F.lit(0).cast("long")))
+
+
+def published_medians(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                      single_file: bool = False) -> DataFrame:
+    """Write the running median of distinct words per message as text, one
+    line per arrival in seq order ("11", "12.5"), then return the written
+    lines read back in order."""
+    from wordtide.functions.text import median_text
+
+    meds = running_median_unique_words(spark, tables_dir)
+    path = out_path or work_path(spark, "medians")
+    write_lines(meds.select("seq", median_text("median").alias("text")), path, order="seq",
+                single_file=single_file)
+    return read_ordered_lines(spark, path)
