@@ -16,8 +16,10 @@ the same block" (walked in order):
 3. Carry every value's count forward to the later blocks of its key and sum it
    over the earlier blocks (a window over the small histogram), giving each
    block the histogram of everything before it.
-4. Cogroup each (keys, block) with that histogram and walk its rows in order,
-   keeping a Fenwick tree of value counts to read off the two middle ranks.
+4. Cogroup each block with those histograms and walk each key's rows in
+   order, keeping a Fenwick tree of value counts to read off the two middle
+   ranks. A block is one partition's rows, so memory per group is bounded
+   and many small keys cost one group, not one each.
 
 The histogram holds one row per block and distinct value, so it suits
 integer-like values (word counts); for continuous values bin them first
@@ -119,16 +121,45 @@ def _running_medians(values: np.ndarray, prior_values: np.ndarray, prior_counts:
     return np.asarray(res, dtype=np.float64)
 
 
-def _block_kernel(order: str, value: str, median_col: str):
+def _key_labels(frame: pd.DataFrame, cols: list[str]) -> pd.Series:
+    """One hashable label per row for the grouping columns; nulls get their own label."""
+    if not cols:
+        return pd.Series([""] * len(frame), index=frame.index)
+    parts = [frame[c].map(lambda v: "\x00" if v is None or (isinstance(v, float) and v != v) else repr(v))
+             for c in cols]
+    label = parts[0]
+    for part in parts[1:]:
+        label = label + "\x01" + part
+    return label
+
+
+def _block_kernel(keys: list[str], order: str, value: str, median_col: str):
+    """Running medians of one block: rows of one or more keys, each key's rows
+    contiguous, plus the histogram of each key's earlier blocks."""
+    prior_keys = [f"_pk{i}" for i in range(len(keys))]
+
     def run(rows: pd.DataFrame, prior: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop(columns=["_block"])
         if rows.empty:
-            return rows.drop(columns=["_block"]).assign(**{median_col: pd.Series(dtype="float64")})
-        rows = rows.sort_values(order, kind="stable").reset_index(drop=True)
+            return rows.assign(**{median_col: pd.Series(dtype="float64")})
+        rows = rows.assign(_key=_key_labels(rows, keys))
+        rows = rows.sort_values(["_key", order], kind="stable").reset_index(drop=True)
+        priors = {}
+        if len(prior):
+            prior = prior.assign(_key=_key_labels(prior, prior_keys))
+            for label, part in prior.groupby("_key", sort=False):
+                priors[label] = (part["_v"].to_numpy(dtype=np.float64), part["_p"].to_numpy(dtype=np.int64))
         vals = pd.to_numeric(rows[value], errors="coerce").to_numpy(dtype=np.float64, na_value=np.nan)
-        pv = prior["_v"].to_numpy(dtype=np.float64) if len(prior) else np.empty(0)
-        pc = prior["_p"].to_numpy(dtype=np.int64) if len(prior) else np.empty(0, dtype=np.int64)
-        rows[median_col] = _running_medians(vals, pv, pc)
-        return rows.drop(columns=["_block"])
+        out = np.empty(len(rows))
+        labels = rows["_key"].to_numpy()
+        bounds = np.flatnonzero(labels[1:] != labels[:-1]) + 1
+        starts = np.concatenate([[0], bounds])
+        ends = np.concatenate([bounds, [len(rows)]])
+        empty = (np.empty(0), np.empty(0, dtype=np.int64))
+        for a, b in zip(starts.tolist(), ends.tolist()):
+            pv, pc = priors.get(labels[a], empty)
+            out[a:b] = _running_medians(vals[a:b], pv, pc)
+        return rows.drop(columns=["_key"]).assign(**{median_col: out})
     return run
 
 
@@ -196,10 +227,10 @@ def running_median(df: DataFrame, value: str, order: str, by: Sequence[str] = ()
     out_schema = T.StructType([f for f in df.schema.fields if f.name != median_col]
                               + [T.StructField(median_col, T.DoubleType(), True)])
     # Both sides share a lineage, so the histogram's grouping columns get
-    # fresh names before the cogroup.
+    # fresh names before the cogroup. Groups are whole blocks: a block holds
+    # at most one partition's rows, however many keys it covers.
     prefix = prefix.select(*[F.col(k).alias(f"_pk{i}") for i, k in enumerate(keys)],
                            F.col("_block").alias("_pb"), "_v", "_p")
-    prefix_keys = [f"_pk{i}" for i in range(len(keys))] + ["_pb"]
-    return (blocked.groupBy(*keys, "_block")
-                   .cogroup(prefix.groupBy(*prefix_keys))
-                   .applyInPandas(_block_kernel(order, value, median_col), schema=out_schema))
+    return (blocked.groupBy("_block")
+                   .cogroup(prefix.groupBy("_pb"))
+                   .applyInPandas(_block_kernel(keys, order, value, median_col), schema=out_schema))

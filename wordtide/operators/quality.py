@@ -6,7 +6,7 @@ checks below say which promise each arrival breaks, each on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import words
@@ -33,13 +33,18 @@ def first_deliveries(df: DataFrame, id_col: str = "tweet_id", order: str = "seq"
     return out
 
 
-def with_reasons(df: DataFrame, text: str = "text", id_col: str = "tweet_id", order: str = "seq") -> DataFrame:
+def with_reasons(df: DataFrame, text: str = "text", id_col: str = "tweet_id", order: str = "seq",
+                 redelivery: Column | None = None) -> DataFrame:
     """`df` plus `reasons`, the array of rules the row breaks (empty when valid).
 
-    `redelivery` needs the smallest `order` per id: an aggregate joined back on
-    the id, which adaptive execution splits if one id is very frequent.
+    `redelivery` defaults to "a smaller `order` has the same id": the smallest
+    `order` per id is an aggregate joined back on the id, which adaptive
+    execution splits if one id is very frequent. A stream passes its own flag.
     """
-    first = df.groupBy(id_col).agg(F.min(order).alias("_first_seq"))
+    if redelivery is None:
+        first = df.groupBy(id_col).agg(F.min(order).alias("_first_seq"))
+        df = df.join(first, id_col, "left")
+        redelivery = F.col("_first_seq") < F.col(order)
     t = F.col(text)
     checks = [
         ("null_text", t.isNull()),
@@ -48,7 +53,8 @@ def with_reasons(df: DataFrame, text: str = "text", id_col: str = "tweet_id", or
         ("non_ascii", F.coalesce(t.rlike("[^\\x00-\\x7F]"), F.lit(False))),
         ("control_char", F.coalesce(t.rlike("[\\x00-\\x1F\\x7F]"), F.lit(False))),
         ("too_long", F.coalesce(F.char_length(t) > MAX_CHARS, F.lit(False))),
-        ("redelivery", F.col("_first_seq") < F.col(order)),
+        ("redelivery", F.coalesce(redelivery, F.lit(False))),
     ]
     reasons = F.filter(F.array(*[F.when(c, F.lit(name)) for name, c in checks]), lambda r: r.isNotNull())
-    return df.join(first, id_col, "left").withColumn("reasons", reasons).drop("_first_seq")
+    out = df.withColumn("reasons", reasons)
+    return out.drop("_first_seq") if "_first_seq" in out.columns else out

@@ -195,3 +195,26 @@ SELECT series, count(*) AS n, {_median('value')} AS median FROM p GROUP BY serie
 
 RUNNING_MEDIAN_SQL = _POINTS + f"""
 SELECT series, seq, value, {_running('value', 'PARTITION BY series')} AS median FROM p"""
+
+UPDATED_UNIQUE_COUNT_HISTORY_SQL = _FEED + """,
+s AS (SELECT n_unique, count(*) AS n FROM u GROUP BY n_unique)
+SELECT coalesce(h.n_unique, s.n_unique) AS n_unique, coalesce(h.n_tweets, 0) + coalesce(s.n, 0) AS n_tweets
+FROM unique_count_history h FULL OUTER JOIN s ON h.n_unique = s.n_unique"""
+
+FIRST_DELIVERIES_SQL = _FIRSTS + """
+SELECT seq, tweet_id, user_id, created_at, received_at, lang, text FROM f"""
+
+FILE_SUMMARY_SQL = r"""
+WITH l AS (SELECT DISTINCT file_path, line_no, line FROM drop_lines),
+w AS (SELECT file_path, line_no, line, regexp_extract_all(line, '[^ \t\n\x0B\f\r]+') AS w FROM l),
+c AS (SELECT file_path, string_agg(line, chr(10) ORDER BY line_no) AS body, count(*) AS n_lines FROM l GROUP BY file_path),
+s AS (SELECT file_path, count(*) AS n_lines, count(*) FILTER (WHERE len(w) = 0) AS n_blank,
+             CAST(sum(len(w)) AS BIGINT) AS n_tokens,
+             CASE WHEN bool_and(suffix(line, chr(13))) THEN true
+                  WHEN NOT bool_or(suffix(line, chr(13))) THEN false END AS crlf
+      FROM w GROUP BY file_path),
+d AS (SELECT file_path, count(DISTINCT word) AS n_words FROM (SELECT file_path, unnest(w) AS word FROM w) GROUP BY file_path),
+m AS (SELECT a.file_path, min(b.file_path) AS same_as FROM c a JOIN c b
+      ON a.body = b.body AND a.n_lines = b.n_lines AND a.file_path <> b.file_path GROUP BY a.file_path)
+SELECT s.file_path, s.n_lines, s.n_blank, s.n_tokens, coalesce(d.n_words, 0) AS n_words, s.crlf, m.same_as
+FROM s LEFT JOIN d USING (file_path) LEFT JOIN m USING (file_path)"""
