@@ -179,23 +179,20 @@ def running_median(df: DataFrame, value: str, order: str, by: Sequence[str] = ()
     `blocks` is the number of range partitions (default: the session's shuffle
     partition count); it changes balance and memory per task, never the result.
     With `partitioned=True` the caller has already range-partitioned `df` by
-    (*by, order) directly over a scan (so that partitioning is reproducible)
-    and it is used as the blocks without a checkpoint.
+    (*by, order), and that partitioning is used as the blocks.
     """
     spark = df.sparkSession
     keys = list(by)
     if blocks is None:
         blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if partitioned:
-        blocked = df.withColumn("_block", F.spark_partition_id())
-    else:
-        # Range boundaries come from sampling the input; when the input is
-        # itself shuffle output its order varies between runs, so the blocks
-        # are fixed once in a reliable checkpoint that both uses below read.
-        ensure_checkpoint_dir(spark)
-        blocked = (df.repartitionByRange(blocks, *keys, order)
-                     .withColumn("_block", F.spark_partition_id())
-                     .checkpoint(eager=True))
+    # The rows are read three times below (histogram, carried values, the
+    # walk). They are fixed once in a reliable checkpoint: the input is
+    # computed once, and the blocks stay the same even if an executor is lost
+    # (range boundaries come from sampling, which depends on input order).
+    ensure_checkpoint_dir(spark)
+    if not partitioned:
+        df = df.repartitionByRange(blocks, *keys, order)
+    blocked = df.withColumn("_block", F.spark_partition_id()).checkpoint(eager=True)
 
     hist = (blocked.where(F.col(value).isNotNull())
                    .groupBy(*keys, "_block", F.col(value).cast("double").alias("_v"))
