@@ -133,7 +133,7 @@ def _key_labels(frame: pd.DataFrame, cols: list[str]) -> pd.Series:
     return label
 
 
-def _block_kernel(keys: list[str], order: str, value: str, median_col: str):
+def _block_kernel(keys: list[str], order: list[str], value: str, median_col: str):
     """Running medians of one block: rows of one or more keys, each key's rows
     contiguous, plus the histogram of each key's earlier blocks."""
     prior_keys = [f"_pk{i}" for i in range(len(keys))]
@@ -143,7 +143,7 @@ def _block_kernel(keys: list[str], order: str, value: str, median_col: str):
         if rows.empty:
             return rows.assign(**{median_col: pd.Series(dtype="float64")})
         rows = rows.assign(_key=_key_labels(rows, keys))
-        rows = rows.sort_values(["_key", order], kind="stable").reset_index(drop=True)
+        rows = rows.sort_values(["_key", *order], kind="stable").reset_index(drop=True)
         priors = {}
         if len(prior):
             prior = prior.assign(_key=_key_labels(prior, prior_keys))
@@ -163,13 +163,14 @@ def _block_kernel(keys: list[str], order: str, value: str, median_col: str):
     return run
 
 
-def running_median(df: DataFrame, value: str, order: str, by: Sequence[str] = (),
+def running_median(df: DataFrame, value: str, order: str | Sequence[str], by: Sequence[str] = (),
                    median_col: str = "median", blocks: int | None = None,
                    prior: DataFrame | None = None, partitioned: bool = False) -> DataFrame:
     """`df` plus `median_col`: the exact median of `value` over all rows of the
     same `by` group whose `order` is at most this row's.
 
-    `order` must be non-null and unique within a group. Rows with a null value
+    `order` (a column, or several compared left to right) must be non-null
+    and unique within a group. Rows with a null value
     get the median of the non-null values before them (null if none).
 
     `prior` optionally holds earlier values as a histogram with columns
@@ -183,6 +184,7 @@ def running_median(df: DataFrame, value: str, order: str, by: Sequence[str] = ()
     """
     spark = df.sparkSession
     keys = list(by)
+    orders = [order] if isinstance(order, str) else list(order)
     if blocks is None:
         blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The rows are read three times below (histogram, carried values, the
@@ -191,7 +193,7 @@ def running_median(df: DataFrame, value: str, order: str, by: Sequence[str] = ()
     # (range boundaries come from sampling, which depends on input order).
     ensure_checkpoint_dir(spark)
     if not partitioned:
-        df = df.repartitionByRange(blocks, *keys, order)
+        df = df.repartitionByRange(blocks, *keys, *orders)
     blocked = df.withColumn("_block", F.spark_partition_id()).checkpoint(eager=True)
 
     hist = (blocked.where(F.col(value).isNotNull())
@@ -230,4 +232,4 @@ def running_median(df: DataFrame, value: str, order: str, by: Sequence[str] = ()
                            F.col("_block").alias("_pb"), "_v", "_p")
     return (blocked.groupBy("_block")
                    .cogroup(prefix.groupBy("_pb"))
-                   .applyInPandas(_block_kernel(keys, order, value, median_col), schema=out_schema))
+                   .applyInPandas(_block_kernel(keys, orders, value, median_col), schema=out_schema))
