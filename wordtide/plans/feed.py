@@ -204,13 +204,14 @@ def running_median_unique_words(spark: SparkSession, tables_dir: str, blocks: in
     """After each arrival, in seq order: its n_unique and the median of n_unique
     over all arrivals so far.
 
-    The feed is range-partitioned by seq once; removing reloaded copies and the
-    running median both reuse that partitioning.
+    The feed is range-partitioned by seq once; removing reloaded copies (a hash
+    `distinct`, copies agree in every column) and the running median both
+    reuse that partitioning.
     """
     if blocks is None:
         blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     feed = (read_table(spark, tables_dir, "tweets").select("seq", "text")
-            .repartitionByRange(blocks, "seq").dropDuplicates(["seq"]))
+            .repartitionByRange(blocks, "seq").distinct())
     counts = feed.select("seq", F.coalesce(n_unique(words("text")), F.lit(0).cast("long")).alias("n_unique"))
     return medians.running_median(counts, "n_unique", "seq", partitioned=True) \
         .select("seq", "n_unique", "median")
@@ -221,7 +222,7 @@ def running_median_unique_words_by(spark: SparkSession, tables_dir: str, key: st
     """Running median of distinct words per message within groups of `key`.
 
     The feed is range-partitioned by (key, seq) straight from the scan; copies
-    of an arrival share every column, so removing them by (key, seq) reuses
+    of an arrival share every column, so a hash `distinct` removes them within
     that partitioning, which then serves as the running median's blocks.
     """
     if blocks is None:
@@ -230,7 +231,7 @@ def running_median_unique_words_by(spark: SparkSession, tables_dir: str, key: st
     feed = read_table(spark, tables_dir, "tweets").select(*cols)
     if key_expr is not None:
         feed = feed.withColumn(key, key_expr)
-    feed = feed.repartitionByRange(blocks, key, "seq").dropDuplicates([key, "seq"])
+    feed = feed.repartitionByRange(blocks, key, "seq").distinct()
     counts = feed.select(key, "seq", F.coalesce(n_unique(words("text")), F.lit(0).cast("long")).alias("n_unique"))
     return medians.running_median(counts, "n_unique", "seq", by=[key], partitioned=True) \
         .select(key, "seq", "n_unique", "median")

@@ -20,10 +20,13 @@ def arrivals(tweets: DataFrame) -> DataFrame:
 
     A reloaded batch leaves rows that are identical in every column and share
     their `seq`; those are one arrival. A redelivery has its own `seq` and stays.
-    The shuffle this needs is keyed by `seq`, so a later range partitioning or
-    hash partitioning on `seq` is reused instead of adding another exchange.
+
+    Because copies agree in every column, removing them is a hash `distinct`
+    over the selected columns, placed after a hash partitioning on `seq`: no
+    sort of the message text, and later groupings that include `seq` (such as
+    per-message word counts) reuse the partitioning instead of shuffling again.
     """
-    return tweets.dropDuplicates(["seq"])
+    return tweets.repartition("seq").distinct()
 
 
 def metric_points(points: DataFrame) -> DataFrame:
