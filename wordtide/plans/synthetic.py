@@ -36,15 +36,26 @@ def _draw(seed: int, seq: Column, slot: Column, bound: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), seq, slot), F.lit(bound))
 
 
-def corpus(seqs: DataFrame, max_words: int = 69, vocab: int = 1_000_000, seed: int = 42) -> DataFrame:
-    """One synthetic line per `seq` of `seqs`: seq, text."""
+def corpus(seqs: DataFrame, max_words: int = 69, vocab: int = 1_000_000, seed: int = 42,
+           partitions: int | None = None) -> DataFrame:
+    """One synthetic line per `seq` of `seqs`: seq, text.
+
+    Lines are range-partitioned by seq, every word slot becomes a row so the
+    word expressions run in generated code, and each line's words (at most
+    `max_words`) are joined back within the same partitioning. The output stays
+    range-partitioned by seq, so writing it in seq order needs no further shuffle.
+    """
     if max_words < 0 or vocab < 1:
         raise ValueError("max_words must be >= 0 and vocab >= 1")
+    parts = partitions or int(seqs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     seq = F.col("seq")
     k = _draw(seed, seq, F.lit(_COUNT_SLOT), max_words + 1).cast("int")
-    slots = F.transform(F.array_repeat(F.lit(0), k), lambda _, i: i)
-    line_words = F.transform(slots, lambda i: encode_number(_draw(seed, seq, i, vocab)))
-    return seqs.select("seq", F.array_join(line_words, " ").alias("text"))
+    slots = (seqs.repartitionByRange(parts, "seq")
+                 .select("seq", F.posexplode_outer(F.array_repeat(F.lit(0), k)).alias("slot", "_zero")))
+    word = F.when(F.col("slot").isNotNull(), encode_number(_draw(seed, seq, F.col("slot"), vocab)))
+    lines = (slots.select("seq", "slot", word.alias("word"))
+                  .groupBy("seq").agg(F.sort_array(F.collect_list(F.struct("slot", "word"))).alias("_words")))
+    return lines.select("seq", F.array_join(F.col("_words.word"), " ").alias("text"))
 
 
 def generate_corpus(spark: SparkSession, tables_dir: str, max_words: int = 69, vocab: int = 1_000_000,
