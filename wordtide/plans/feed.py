@@ -133,14 +133,26 @@ def top_hashtags_daily(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     return wordops.top_k(tags, k, by=["day"]).select("day", "rank", "word", "n")
 
 
+def _day_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (UTC day, word) pairs of all arrivals with their occurrences `c`."""
+    feed = feed_arrivals(spark, tables_dir, "text", "received_at").withColumn("day", utc_day("received_at"))
+    return (feed.select("day", F.explode(words("text")).alias("word"))
+                .groupBy("day", "word").agg(F.count(F.lit(1)).alias("c")))
+
+
 def new_words_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: distinct words (n_words) and words never seen before (n_new),
-    neither in the published totals nor on an earlier day."""
-    feed = feed_arrivals(spark, tables_dir, "text", "received_at").withColumn("day", utc_day("received_at"))
-    day_words = feed.select("day", F.explode(words("text")).alias("word")).distinct()
-    known = read_table(spark, tables_dir, "word_totals").select("word")
-    first_day = (day_words.join(known, "word", "left_anti")
-                          .groupBy("word").agg(F.min("day").alias("day"))
+    neither in the published totals nor on an earlier day.
+
+    Both counts come from one (day, word) aggregate; the published words are
+    matched with an outer join (broadcast when the optimizer's size estimate
+    allows) so the join is not pushed below that aggregate.
+    """
+    day_words = _day_words(spark, tables_dir)
+    known = read_table(spark, tables_dir, "word_totals").select("word", F.lit(True).alias("_known"))
+    first_day = (day_words.groupBy("word").agg(F.min("day").alias("day"))
+                          .join(known, "word", "left")
+                          .where(F.col("_known").isNull())
                           .groupBy("day").agg(F.count(F.lit(1)).alias("n_new")))
     per_day = day_words.groupBy("day").agg(F.count(F.lit(1)).alias("n_words"))
     return (per_day.join(first_day, "day", "left")
@@ -148,19 +160,21 @@ def new_words_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vocabulary_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per day: distinct words and word occurrences over that day and all earlier days."""
-    feed = feed_arrivals(spark, tables_dir, "text", "received_at").withColumn("day", utc_day("received_at"))
-    tokens = feed.select("day", F.explode(words("text")).alias("word"))
-    per_day_tokens = tokens.groupBy("day").agg(F.count(F.lit(1)).alias("_t"))
-    first_seen = (tokens.groupBy("word").agg(F.min("day").alias("day"))
-                        .groupBy("day").agg(F.count(F.lit(1)).alias("_w")))
-    days = feed.select("day").distinct()
+    """Per day: distinct words and word occurrences over that day and all earlier days.
+
+    Both come from one (day, word) aggregate: first-seen days per word, and
+    occurrences per day.
+    """
+    day_words = _day_words(spark, tables_dir)
+    per_day = day_words.groupBy("day").agg(F.sum("c").alias("_t"), F.count(F.lit(1)).alias("_dw"))
+    first_seen = (day_words.groupBy("word").agg(F.min("day").alias("day"), F.sum("c").alias("_wc"))
+                           .groupBy("day").agg(F.count(F.lit(1)).alias("_w"), F.sum("_wc").alias("_x")))
     # One row per day: the running sums run over a table of days only.
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return (days.join(per_day_tokens, "day", "left").join(first_seen, "day", "left")
-                .select("day",
-                        F.sum(F.coalesce("_w", F.lit(0))).over(w).cast("long").alias("n_words_to_date"),
-                        F.sum(F.coalesce("_t", F.lit(0))).over(w).cast("long").alias("n_tokens_to_date")))
+    return (per_day.join(first_seen, "day", "left")
+                   .select("day",
+                           F.sum(F.coalesce("_w", F.lit(0))).over(w).cast("long").alias("n_words_to_date"),
+                           F.sum("_t").over(w).cast("long").alias("n_tokens_to_date")))
 
 
 # --- distinct-word counts and their medians ---------------------------------
