@@ -96,3 +96,25 @@ def test_value_histogram_merges_signed_zero(spark):
     df = spark.createDataFrame([("a", 1, 0.0), ("a", 2, -0.0), ("a", 3, None)], "series string, seq long, value double")
     rows = medians.value_histogram(df, "value", by=["series"]).collect()
     assert [(r.value, r.n) for r in rows] == [(0.0, 2)]
+
+
+def test_random_folded_normal_series_match_brute_force(spark):
+    from wordtide.plans.series import folded_normal_value
+
+    keys = spark.range(0, 3000).select((F.col("id") % 3).cast("string").alias("series"),
+                                       (F.col("id") * 7).alias("seq"))
+    df = keys.withColumn("value", folded_normal_value(42, "series", "seq"))
+    rows = df.collect()
+    assert all(1 <= r.value <= 70 for r in rows)
+    got = {(r.series, r.seq): r.median
+           for r in medians.running_median(df, "value", "seq", by=["series"], blocks=5).collect()}
+    for s in ("0", "1", "2"):
+        pts = sorted((r.seq, r.value) for r in rows if r.series == s)
+        assert [got[(s, q)] for q, _ in pts] == _brute([v for _, v in pts])
+
+
+def test_flagship_operator_on_text(spark):
+    # Made-up messages; the last one is blank.
+    df = spark.createDataFrame([(1, "a b"), (2, "a a a"), (3, "x y z w"), (4, "  ")], "seq long, text string")
+    rows = medians.running_median_unique_words(df).orderBy("seq").collect()
+    assert [(r.n_unique, r.median) for r in rows] == [(2, 2.0), (1, 1.5), (4, 2.0), (0, 1.5)]

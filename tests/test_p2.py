@@ -37,3 +37,14 @@ def test_spark_operator_matches_plain_estimator(spark):
     for series in ("paper", "short", "long"):
         values = [v for _, _, v in sorted((s, i, v) for s, i, v in rows if s == series)]
         assert [m for _, m in sorted(got[series])] == pytest.approx(p2.p2_medians(values))
+
+
+def test_error_table_is_zero_for_short_series(spark):
+    rows = [("short", i, float(v)) for i, v in enumerate([4, 1, 3, 2, 5])]
+    rows += [("long", i, float((i * 13) % 29)) for i in range(200)]
+    df = spark.createDataFrame(rows, "series string, seq long, value double")
+    got = {r.series: r for r in p2.running_median_error(df, "value", "seq", ["series"]).collect()}
+    assert got["short"].n == 5 and got["short"].max_abs_error == 0.0
+    assert got["long"].n == 200
+    assert got["long"].mean_abs_error <= got["long"].max_abs_error
+    assert got["long"].final_abs_error <= got["long"].max_abs_error

@@ -233,3 +233,12 @@ def running_median(df: DataFrame, value: str, order: str | Sequence[str], by: Se
     return (blocked.groupBy("_block")
                    .cogroup(prefix.groupBy("_pb"))
                    .applyInPandas(_block_kernel(keys, orders, value, median_col), schema=out_schema))
+
+
+def running_median_unique_words(df: DataFrame, text: str = "text", order: str = "seq",
+                                by: Sequence[str] = (), legacy: bool = False) -> DataFrame:
+    """`df` plus `n_unique` (distinct words of `text`) and `median`: the exact
+    median of `n_unique` over all rows of the same `by` group up to this one."""
+    from wordtide.operators.words import with_unique_count
+
+    return running_median(with_unique_count(df, text, legacy=legacy), "n_unique", order, by=by)

@@ -58,14 +58,8 @@ def series_approx_running_median(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def series_running_median_error(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per series: how far the P-square estimate strays from the exact running median.
-
-    The exact medians ride along as a column through the estimator, so the two
-    series are compared without a join.
-    """
-    exact = medians.running_median(series_points(spark, tables_dir), "value", "seq", by=["series"])
-    both = p2.approx_running_median(exact, "value", "seq", by=["series"])
-    return p2.estimate_errors(both, ["series"], "seq") \
+    """Per series: how far the P-square estimate strays from the exact running median."""
+    return p2.running_median_error(series_points(spark, tables_dir), "value", "seq", ["series"]) \
         .select("series", "n", "mean_abs_error", "max_abs_error", "final_abs_error")
 
 
@@ -104,7 +98,5 @@ def random_series_running_median(spark: SparkSession, tables_dir: str, seed: int
 
 def random_series_approx_error(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Per random series: error of the P-square estimate against the exact running median."""
-    exact = medians.running_median(random_series(spark, tables_dir, seed), "value", "seq", by=["series"])
-    both = p2.approx_running_median(exact, "value", "seq", by=["series"])
-    return p2.estimate_errors(both, ["series"], "seq") \
+    return p2.running_median_error(random_series(spark, tables_dir, seed), "value", "seq", ["series"]) \
         .select("series", "n", "mean_abs_error", "max_abs_error", "final_abs_error")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import utc_day, words
-from wordtide.operators import medians, p2
+from wordtide.operators import p2
 from wordtide.plans.feed import _unique_counts, feed_arrivals
 from wordtide.sources.tables import read_table
 
@@ -77,7 +77,5 @@ def approx_running_median_unique_by_lang(spark: SparkSession, tables_dir: str) -
 def running_median_error_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per language tag: error of the P-square estimate against the exact running median."""
     feed = _unique_counts(spark, tables_dir, "lang")
-    exact = medians.running_median(feed, "n_unique", "seq", by=["lang"])
-    both = p2.approx_running_median(exact, "n_unique", "seq", by=["lang"])
-    return p2.estimate_errors(both, ["lang"], "seq") \
+    return p2.running_median_error(feed, "n_unique", "seq", ["lang"]) \
         .select("lang", "n", "mean_abs_error", "max_abs_error", "final_abs_error")
