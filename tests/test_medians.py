@@ -118,3 +118,16 @@ def test_flagship_operator_on_text(spark):
     df = spark.createDataFrame([(1, "a b"), (2, "a a a"), (3, "x y z w"), (4, "  ")], "seq long, text string")
     rows = medians.running_median_unique_words(df).orderBy("seq").collect()
     assert [(r.n_unique, r.median) for r in rows] == [(2, 2.0), (1, 1.5), (4, 2.0), (0, 1.5)]
+
+
+def test_nullable_large_integer_keys(spark):
+    rng = random.Random(5)
+    base = 1_400_000_000_000_000_000
+    keys = [base + 1, base + 2, None]
+    rows = [(rng.choice(keys), i, rng.randint(0, 20)) for i in range(400)]
+    df = spark.createDataFrame(rows, "user_id long, seq long, value long")
+    got = {(r.user_id, r.seq): r.median
+           for r in medians.running_median(df, "value", "seq", by=["user_id"], blocks=6).collect()}
+    for k in keys:
+        pts = sorted((s, v) for u, s, v in rows if u == k)
+        assert [got[(k, s)] for s, _ in pts] == _brute([v for _, v in pts])

@@ -48,3 +48,11 @@ def test_error_table_is_zero_for_short_series(spark):
     assert got["long"].n == 200
     assert got["long"].mean_abs_error <= got["long"].max_abs_error
     assert got["long"].final_abs_error <= got["long"].max_abs_error
+
+
+def test_large_nullable_integer_keys_pass_through(spark):
+    base = 1_400_000_000_000_000_000
+    rows = [(k, i, float(i % 7)) for i in range(60) for k in (base + 1, None)]
+    df = spark.createDataFrame(rows, "user_id long, seq long, value double")
+    got = p2.approx_running_median(df, "value", "seq", by=["user_id"]).select("user_id").distinct().collect()
+    assert {r.user_id for r in got} == {base + 1, None}

@@ -121,37 +121,29 @@ def _running_medians(values: np.ndarray, prior_values: np.ndarray, prior_counts:
     return np.asarray(res, dtype=np.float64)
 
 
-def _key_labels(frame: pd.DataFrame, cols: list[str]) -> pd.Series:
-    """One hashable label per row for the grouping columns; nulls get their own label."""
+def _key_label(cols: Sequence[str]):
+    """One string per group of key values, equal exactly when the keys are
+    equal (nulls included), built in Spark so both cogroup sides agree."""
     if not cols:
-        return pd.Series([""] * len(frame), index=frame.index)
-    parts = [frame[c].map(lambda v: "\x00" if v is None or (isinstance(v, float) and v != v) else repr(v))
-             for c in cols]
-    label = parts[0]
-    for part in parts[1:]:
-        label = label + "\x01" + part
-    return label
+        return F.lit("")
+    return F.to_json(F.array(*[F.col(c).cast("string") for c in cols]))
 
 
-def _block_kernel(keys: list[str], order: list[str], value: str, median_col: str):
+def _block_kernel(order: list[str], value: str, median_col: str):
     """Running medians of one block: rows of one or more keys, each key's rows
     contiguous, plus the histogram of each key's earlier blocks."""
-    prior_keys = [f"_pk{i}" for i in range(len(keys))]
 
     def run(rows: pd.DataFrame, prior: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop(columns=["_block"])
         if rows.empty:
-            return rows.assign(**{median_col: pd.Series(dtype="float64")})
-        rows = rows.assign(_key=_key_labels(rows, keys))
-        rows = rows.sort_values(["_key", *order], kind="stable").reset_index(drop=True)
+            return rows.drop(columns=["_kl"]).assign(**{median_col: pd.Series(dtype="float64")})
+        rows = rows.sort_values(["_kl", *order], kind="stable").reset_index(drop=True)
         priors = {}
-        if len(prior):
-            prior = prior.assign(_key=_key_labels(prior, prior_keys))
-            for label, part in prior.groupby("_key", sort=False):
-                priors[label] = (part["_v"].to_numpy(dtype=np.float64), part["_p"].to_numpy(dtype=np.int64))
+        for label, part in prior.groupby("_kl", sort=False):
+            priors[label] = (part["_v"].to_numpy(dtype=np.float64), part["_p"].to_numpy(dtype=np.int64))
         vals = pd.to_numeric(rows[value], errors="coerce").to_numpy(dtype=np.float64, na_value=np.nan)
         out = np.empty(len(rows))
-        labels = rows["_key"].to_numpy()
+        labels = rows["_kl"].to_numpy()
         bounds = np.flatnonzero(labels[1:] != labels[:-1]) + 1
         starts = np.concatenate([[0], bounds])
         ends = np.concatenate([bounds, [len(rows)]])
@@ -159,7 +151,7 @@ def _block_kernel(keys: list[str], order: list[str], value: str, median_col: str
         for a, b in zip(starts.tolist(), ends.tolist()):
             pv, pc = priors.get(labels[a], empty)
             out[a:b] = _running_medians(vals[a:b], pv, pc)
-        return rows.drop(columns=["_key"]).assign(**{median_col: out})
+        return rows.drop(columns=["_kl"]).assign(**{median_col: out})
     return run
 
 
@@ -223,16 +215,28 @@ def running_median(df: DataFrame, value: str, order: str | Sequence[str], by: Se
                   .where((F.col("_p") > 0) & (F.col("_block") >= 0))
                   .select(*keys, "_block", "_v", "_p"))
 
-    out_schema = T.StructType([f for f in df.schema.fields if f.name != median_col]
+    # Integer columns other than the order and the value only pass through
+    # pandas; a null would turn them into float64 and round values above 2**53,
+    # so they travel as decimals and are cast back afterwards.
+    integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+    carried = {f.name: f.dataType for f in df.schema.fields
+               if isinstance(f.dataType, integral) and f.name not in orders and f.name != value}
+    rows = blocked.withColumn("_kl", _key_label(keys)).select(
+        *[F.col(c).cast("decimal(20,0)").alias(c) if c in carried else F.col(c) for c in blocked.columns], "_kl")
+    out_schema = T.StructType([T.StructField(f.name, T.DecimalType(20, 0) if f.name in carried else f.dataType,
+                                             f.nullable)
+                               for f in df.schema.fields if f.name != median_col]
                               + [T.StructField(median_col, T.DoubleType(), True)])
-    # Both sides share a lineage, so the histogram's grouping columns get
-    # fresh names before the cogroup. Groups are whole blocks: a block holds
-    # at most one partition's rows, however many keys it covers.
-    prefix = prefix.select(*[F.col(k).alias(f"_pk{i}") for i, k in enumerate(keys)],
-                           F.col("_block").alias("_pb"), "_v", "_p")
-    return (blocked.groupBy("_block")
-                   .cogroup(prefix.groupBy("_pb"))
-                   .applyInPandas(_block_kernel(keys, orders, value, median_col), schema=out_schema))
+    # Both sides share a lineage, so the histogram side gets fresh column
+    # names. Groups are whole blocks: a block holds at most one partition's
+    # rows, however many keys it covers; inside, keys are matched by label.
+    prefix = prefix.select(_key_label(keys).alias("_kl"), F.col("_block").alias("_pb"), "_v", "_p")
+    out = (rows.groupBy("_block")
+               .cogroup(prefix.groupBy("_pb"))
+               .applyInPandas(_block_kernel(orders, value, median_col), schema=out_schema))
+    if carried:
+        out = out.select(*[F.col(c).cast(carried[c]).alias(c) if c in carried else F.col(c) for c in out.columns])
+    return out
 
 
 def running_median_unique_words(df: DataFrame, text: str = "text", order: str = "seq",

@@ -123,11 +123,20 @@ def approx_running_median(df: DataFrame, value: str, order: str, by: Sequence[st
     keys = list(by)
     if not keys:
         raise ValueError("the estimate is sequential per series; give the grouping columns in `by`")
-    schema = T.StructType([f for f in df.schema.fields if f.name != out_col]
-                          + [T.StructField(out_col, T.DoubleType(), True)])
-    return (df.repartition(*keys)
-              .sortWithinPartitions(*keys, order)
-              .mapInPandas(_series_kernel(keys, value, out_col), schema=schema))
+    # Integer columns besides the order and the value only pass through pandas,
+    # where a null would turn them into float64; they travel as decimals.
+    integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+    carried = {f.name: f.dataType for f in df.schema.fields
+               if isinstance(f.dataType, integral) and f.name not in (order, value, out_col)}
+    rows = df.select(*[F.col(c).cast("decimal(20,0)").alias(c) if c in carried else F.col(c)
+                       for c in df.columns if c != out_col])
+    schema = T.StructType(list(rows.schema.fields) + [T.StructField(out_col, T.DoubleType(), True)])
+    out = (rows.repartition(*keys)
+               .sortWithinPartitions(*keys, order)
+               .mapInPandas(_series_kernel(keys, value, out_col), schema=schema))
+    if carried:
+        out = out.select(*[F.col(c).cast(carried[c]).alias(c) if c in carried else F.col(c) for c in out.columns])
+    return out
 
 
 def estimate_errors(df: DataFrame, by: Sequence[str], order: str, approx: str = "approx_median",
