@@ -219,11 +219,11 @@ def running_median(df: DataFrame, value: str, order: str | Sequence[str], by: Se
     # pandas; a null would turn them into float64 and round values above 2**53,
     # so they travel as decimals and are cast back afterwards.
     integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
-    carried = {f.name: f.dataType for f in df.schema.fields
+    exact_ints = {f.name: f.dataType for f in df.schema.fields
                if isinstance(f.dataType, integral) and f.name not in orders and f.name != value}
     rows = blocked.withColumn("_kl", _key_label(keys)).select(
-        *[F.col(c).cast("decimal(20,0)").alias(c) if c in carried else F.col(c) for c in blocked.columns], "_kl")
-    out_schema = T.StructType([T.StructField(f.name, T.DecimalType(20, 0) if f.name in carried else f.dataType,
+        *[F.col(c).cast("decimal(20,0)").alias(c) if c in exact_ints else F.col(c) for c in blocked.columns], "_kl")
+    out_schema = T.StructType([T.StructField(f.name, T.DecimalType(20, 0) if f.name in exact_ints else f.dataType,
                                              f.nullable)
                                for f in df.schema.fields if f.name != median_col]
                               + [T.StructField(median_col, T.DoubleType(), True)])
@@ -234,8 +234,8 @@ def running_median(df: DataFrame, value: str, order: str | Sequence[str], by: Se
     out = (rows.groupBy("_block")
                .cogroup(prefix.groupBy("_pb"))
                .applyInPandas(_block_kernel(orders, value, median_col), schema=out_schema))
-    if carried:
-        out = out.select(*[F.col(c).cast(carried[c]).alias(c) if c in carried else F.col(c) for c in out.columns])
+    if exact_ints:
+        out = out.select(*[F.col(c).cast(exact_ints[c]).alias(c) if c in exact_ints else F.col(c) for c in out.columns])
     return out
 
 
