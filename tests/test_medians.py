@@ -131,3 +131,27 @@ def test_nullable_large_integer_keys(spark):
     for k in keys:
         pts = sorted((s, v) for u, s, v in rows if u == k)
         assert [got[(k, s)] for s, _ in pts] == _brute([v for _, v in pts])
+
+
+@pytest.mark.parametrize("blocks", [1, 4, 9])
+def test_windowed_running_median_matches_brute_force(spark, blocks):
+    from wordtide.operators.median_windows import running_median_windowed
+
+    rng = random.Random(blocks)
+    # A hot key of continuous values with a drift, a key of heavy ties, small keys,
+    # a null key, null values, and a block made only of null values.
+    rows = [("hot", i, None if i % 37 == 0 else rng.gauss(0, 10) + i / 300.0) for i in range(2500)]
+    rows += [("ties", 10_000 + i, float(rng.choice([1, 2, 2, 3]))) for i in range(700)]
+    rows += [(f"s{i}", 20_000 + i * 3 + j, float(rng.randint(-5, 5))) for i in range(15) for j in range(i % 4 + 1)]
+    rows += [(None, 30_000 + i, float(i % 7)) for i in range(40)]
+    rows += [("nulls", 40_000 + i, None) for i in range(5)] + [("nulls", 40_010, 4.0)]
+    df = spark.createDataFrame(rows, "key string, seq long, value double")
+    got = {(r.key, r.seq): r.median
+           for r in running_median_windowed(df, "value", "seq", by=["key"], blocks=blocks).collect()}
+    by_key = {}
+    for k, s, v in rows:
+        by_key.setdefault(k, []).append((s, v))
+    for k, pts in by_key.items():
+        pts.sort()
+        want = _brute([v for _, v in pts])
+        assert [got[(k, s)] for s, _ in pts] == pytest.approx(want, nan_ok=True), k

@@ -72,9 +72,15 @@ def histogram_median(hist: DataFrame, value: str, n: str = "n", by: Sequence[str
 # Running median
 # ---------------------------------------------------------------------------
 
-def _running_medians(values: np.ndarray, prior_values: np.ndarray, prior_counts: np.ndarray) -> np.ndarray:
+def _running_medians(values: np.ndarray, prior_values: np.ndarray, prior_counts: np.ndarray,
+                     below: int = 0, above: int = 0) -> np.ndarray:
     """Median after each element of `values` (NaN = null, skipped), starting
-    from a multiset given as a histogram. Fenwick tree over the distinct values."""
+    from a multiset given as a histogram. Fenwick tree over the distinct values.
+
+    `below` and `above` count further earlier values, all smaller (larger)
+    than every earlier value given; the caller guarantees no median falls
+    among them.
+    """
     present = ~np.isnan(values)
     universe = np.unique(np.concatenate([prior_values, values[present]]))
     size = len(universe)
@@ -84,7 +90,7 @@ def _running_medians(values: np.ndarray, prior_values: np.ndarray, prior_counts:
     base = np.zeros(size + 1, dtype=np.int64)
     if len(prior_values):
         np.add.at(base, np.searchsorted(universe, prior_values) + 1, prior_counts.astype(np.int64))
-    total = int(base.sum())
+    total = int(base.sum()) + below + above
     # Linear-time Fenwick construction from the base counts.
     tree = base.tolist()
     for i in range(1, size + 1):
@@ -97,6 +103,9 @@ def _running_medians(values: np.ndarray, prior_values: np.ndarray, prior_counts:
     pres = present.tolist()
 
     def kth(k: int) -> float:
+        k -= below
+        if k < 1 or k > tree_total[0]:
+            raise ValueError("a median fell outside the window of earlier values")
         pos, step = 0, top
         while step:
             nxt = pos + step
@@ -106,6 +115,7 @@ def _running_medians(values: np.ndarray, prior_values: np.ndarray, prior_counts:
             step >>= 1
         return uni[pos]
 
+    tree_total = [int(base.sum())]
     res = out.tolist()
     for r in range(len(values)):
         if pres[r]:
@@ -114,6 +124,7 @@ def _running_medians(values: np.ndarray, prior_values: np.ndarray, prior_counts:
                 tree[i] += 1
                 i += i & -i
             total += 1
+            tree_total[0] += 1
         if total:
             a = kth((total + 1) // 2)
             b = a if total % 2 else kth(total // 2 + 1)
