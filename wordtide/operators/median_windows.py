@@ -233,3 +233,34 @@ def running_median_windowed(df: DataFrame, value: str, order: str, by: Sequence[
         out = out.select(*[F.col(c).cast(exact_ints[c]).alias(c) if c in exact_ints else F.col(c)
                            for c in out.columns])
     return out
+
+
+def carried_histogram_rows(df: DataFrame, value: str, by: Sequence[str] = (),
+                           blocks: int | None = None) -> tuple[int, int]:
+    """(estimated rows the histogram method would carry between blocks, input
+    rows). The first is, per key, (blocks it spans - 1) x (its distinct
+    values). Aggregates only; two numbers reach the driver."""
+    spark = df.sparkSession
+    if blocks is None:
+        blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stats = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"),
+                                F.approx_count_distinct(value, 0.05).alias("_d"))
+    per_block = F.greatest(F.lit(1.0), stats.agg(F.sum("_n")).scalar() / F.lit(float(blocks)))
+    span = F.ceil(F.col("_n") / per_block)
+    row = stats.agg(F.sum(F.greatest(span - 1, F.lit(0)) * F.col("_d")).alias("_c"),
+                    F.sum("_n").alias("_rows")).first()
+    return int(row["_c"] or 0), int(row["_rows"] or 0)
+
+
+def running_median_auto(df: DataFrame, value: str, order: str, by: Sequence[str] = (),
+                        median_col: str = "median", blocks: int | None = None) -> DataFrame:
+    """Exact running median by the cheaper method for this input: the
+    histogram method while the histogram it carries between blocks stays
+    smaller than the input, else the windowed method, whose per-block input
+    is bounded whatever the number of distinct values."""
+    from wordtide.operators.medians import running_median
+
+    carried, rows = carried_histogram_rows(df, value, by, blocks)
+    if carried <= rows:
+        return running_median(df, value, order, by=by, median_col=median_col, blocks=blocks)
+    return running_median_windowed(df, value, order, by=by, median_col=median_col, blocks=blocks)

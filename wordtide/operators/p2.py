@@ -151,14 +151,16 @@ def estimate_errors(df: DataFrame, by: Sequence[str], order: str, approx: str =
                    F.max_by("_err", order).alias("final_abs_error")))
 
 
-def running_median_error(df: DataFrame, value: str, order: str, by: Sequence[str]) -> DataFrame:
+def running_median_error(df: DataFrame, value: str, order: str, by: Sequence[str],
+                         exact_median=None) -> DataFrame:
     """Per group: n, mean, max and final absolute error of the P-square
     estimate against the exact running median of `value`.
 
     The exact medians ride along as a column through the estimator, so the two
-    series are compared without a join.
+    series are compared without a join. `exact_median` picks the exact
+    operator (default `medians.running_median`).
     """
     from wordtide.operators.medians import running_median
 
-    exact = running_median(df, value, order, by=by)
+    exact = (exact_median or running_median)(df, value, order, by=by)
     return estimate_errors(approx_running_median(exact, value, order, by), list(by), order)

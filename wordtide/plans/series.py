@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.operators import medians, p2
+from wordtide.operators.median_windows import running_median_auto
 from wordtide.sources.tables import metric_points, read_table
 
 
@@ -31,8 +32,12 @@ def series_histogram_median(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def series_running_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact median of every prefix of each series."""
-    return medians.running_median(series_points(spark, tables_dir), "value", "seq", by=["series"]) \
+    """Exact median of every prefix of each series.
+
+    Series may hold continuous values, so the method is chosen by the size of
+    the histogram it would carry between blocks (see `median_windows`).
+    """
+    return running_median_auto(series_points(spark, tables_dir), "value", "seq", by=["series"]) \
         .select("series", "seq", "value", "median")
 
 
@@ -59,7 +64,8 @@ def series_approx_running_median(spark: SparkSession, tables_dir: str) -> DataFr
 
 def series_running_median_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series: how far the P-square estimate strays from the exact running median."""
-    return p2.running_median_error(series_points(spark, tables_dir), "value", "seq", ["series"]) \
+    return p2.running_median_error(series_points(spark, tables_dir), "value", "seq", ["series"],
+                                   exact_median=running_median_auto) \
         .select("series", "n", "mean_abs_error", "max_abs_error", "final_abs_error")
 
 
