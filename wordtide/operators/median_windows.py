@@ -30,7 +30,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -245,10 +245,13 @@ def carried_histogram_rows(df: DataFrame, value: str, by: Sequence[str] = (),
         blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     stats = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"),
                                 F.approx_count_distinct(value, 0.05).alias("_d"))
-    per_block = F.greatest(F.lit(1.0), stats.agg(F.sum("_n")).scalar() / F.lit(float(blocks)))
-    span = F.ceil(F.col("_n") / per_block)
-    row = stats.agg(F.sum(F.greatest(span - 1, F.lit(0)) * F.col("_d")).alias("_c"),
-                    F.sum("_n").alias("_rows")).first()
+    # One row per key: the total over keys is a window over this small table.
+    rows = F.sum("_n").over(Window.partitionBy(F.lit(0)))
+    per_block = F.greatest(F.lit(1.0), rows / F.lit(float(blocks)))
+    row = (stats.select("_n", "_d", F.ceil(F.col("_n") / per_block).alias("_span"))
+                .agg(F.sum(F.greatest(F.col("_span") - 1, F.lit(0)) * F.col("_d")).alias("_c"),
+                     F.sum("_n").alias("_rows"))
+                .first())
     return int(row["_c"] or 0), int(row["_rows"] or 0)
 
 
