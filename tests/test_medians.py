@@ -171,3 +171,20 @@ def test_auto_method_picks_windows_for_long_continuous_series(spark):
     got = [r.median for r in running_median_auto(cont, "value", "seq", by=["key"], blocks=8).orderBy("seq").collect()]
     want = _brute([r.value for r in cont.orderBy("seq").collect()])
     assert got == pytest.approx(want)
+
+
+def test_ranged_histogram_median_matches_percentile(spark):
+    from wordtide.operators.median_windows import histogram_median_ranged
+
+    rng = random.Random(2)
+    # Continuous values, heavy ties with weights, small groups and a null group.
+    rows = [("hot", rng.gauss(0, 5), 1) for _ in range(4000)]
+    rows += [("ties", float(rng.choice([1, 2, 3])), rng.randint(1, 50)) for _ in range(300)]
+    rows += [(f"s{i}", float(rng.randint(-3, 3)), rng.randint(1, 3)) for i in range(12) for _ in range(i % 5 + 1)]
+    rows += [(None, 7.0, 2), (None, 9.0, 1), ("one", 5.0, 1)]
+    df = spark.createDataFrame(rows, "key string, value double, n long")
+    got = {r.key: (r.n, r.median)
+           for r in histogram_median_ranged(df, "value", "n", by=["key"], count_col="n", blocks=6).collect()}
+    want = {r.key: (r.n, r.median)
+            for r in medians.histogram_median(df, "value", "n", by=["key"], count_col="n").collect()}
+    assert got == want
