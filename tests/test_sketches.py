@@ -57,3 +57,28 @@ def test_random_series_shape(spark, tables_dir):
     assert errors.where((F.col("max_abs_error") > 69) | (F.col("mean_abs_error") > F.col("max_abs_error"))
                         | (F.col("final_abs_error") > F.col("max_abs_error"))).count() == 0
     assert errors.where((F.col("n") <= 5) & (F.col("max_abs_error") > 0)).count() == 0
+
+
+def test_heavy_hitters_within_bounds(spark, tables_dir):
+    from wordtide.operators import words as wordops
+    from wordtide.plans.feed import feed_arrivals
+
+    share, slack = 0.001, 0.0005
+    exact = {r.word: r.n for r in wordops.word_count(feed_arrivals(spark, tables_dir, "text")).collect()}
+    total = sum(exact.values())
+    got = {r.word: r.n_est for r in sketches.heavy_hitter_words(spark, tables_dir, share, slack).collect()}
+    assert {w for w, n in exact.items() if n >= share * total} <= set(got)
+    assert all(exact[w] >= (share - slack) * total for w in got)
+    assert all(abs(got[w] - exact[w]) <= slack * total for w in got)
+
+
+def test_frequent_words_on_skewed_tokens(spark):
+    from wordtide.operators.frequent import frequent_words
+
+    # Made-up tokens: one word holds a third of all occurrences, a long tail the rest.
+    toks = [("hot",)] * 3000 + [(f"w{i % 700}",) for i in range(6000)] + [("warm",)] * 200
+    df = spark.createDataFrame(toks, "word string").repartition(5)
+    got = {r.word: r.n_est for r in frequent_words(df, share=0.02, slack=0.01).collect()}
+    total = len(toks)
+    assert "hot" in got and abs(got["hot"] - 3000) <= 0.01 * total
+    assert all(w in ("hot", "warm") for w in got)

@@ -2,8 +2,9 @@
 quantiles of distinct words per message, and the P-square running estimate.
 
 Distinct counts use HyperLogLog++ sketches, quantiles use Greenwald-Khanna
-style summaries (`percentile_approx`); both are merged from per-task partial
-states, so memory per group stays small whatever the data size.
+style summaries (`percentile_approx`), frequent words Misra-Gries summaries;
+all are merged from per-task partial states, so memory per group stays small
+whatever the data size.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.text import utc_day, words
 from wordtide.operators import p2
+from wordtide.operators.frequent import frequent_words
 from wordtide.plans.feed import _unique_counts, feed_arrivals
 from wordtide.sources.tables import read_table
 
@@ -41,18 +43,11 @@ def approx_distinct_words_daily(spark: SparkSession, tables_dir: str) -> DataFra
 
 def heavy_hitter_words(spark: SparkSession, tables_dir: str, share: float = 0.001,
                        slack: float = 0.0005) -> DataFrame:
-    """Words making up at least `share` of all word occurrences, with counts.
-
-    Counts are exact (a partial-then-final hash aggregate keyed by word), so
-    the result meets any slack; `slack` is accepted for callers that tune it.
-    The total is a scalar subquery over the same counts.
-    """
-    if not 0 < share <= 1 or slack < 0:
-        raise ValueError("share must be in (0, 1] and slack >= 0")
+    """Words making up at least `share` of all word occurrences over arrivals,
+    with estimated counts within `slack` of all occurrences, from mergeable
+    frequent-items summaries of ceil(1/slack) counters per task."""
     feed = feed_arrivals(spark, tables_dir, "text")
-    counts = feed.select(F.explode(words("text")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_est"))
-    total = counts.agg(F.sum("n_est")).scalar()
-    return counts.where(F.col("n_est") >= F.lit(share) * total)
+    return frequent_words(feed.select(F.explode(words("text")).alias("word")), share, slack)
 
 
 def approx_unique_word_quantiles(spark: SparkSession, tables_dir: str,
