@@ -26,8 +26,16 @@ def feed_arrivals(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame
 
 
 def _unique_counts(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
-    """Arrivals with `n_unique`, the distinct words of each message."""
-    return wordops.with_unique_count(feed_arrivals(spark, tables_dir, "text", *cols)).drop("text")
+    """Arrivals with `n_unique`, the distinct words of each message.
+
+    Copies of an arrival agree in every column, so they agree in `n_unique`
+    too: it is computed in the scan's stage and only the narrow rows (seq,
+    the given columns, n_unique) are shuffled to remove copies, never the text.
+    """
+    wanted = ["seq"] + [c for c in cols if c != "seq"]
+    rows = read_table(spark, tables_dir, "tweets").select(
+        *wanted, F.coalesce(n_unique(words("text")), F.lit(0).cast("long")).alias("n_unique"))
+    return arrivals(rows)
 
 
 # --- tokens and per-message counts -----------------------------------------
@@ -43,8 +51,9 @@ def tokenize_messages_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per arrival: n_tokens and n_unique."""
-    return wordops.unique_word_count(feed_arrivals(spark, tables_dir, "text"))
+    """Per arrival: n_tokens and n_unique (counted before copies are removed,
+    so only narrow rows are shuffled)."""
+    return arrivals(wordops.unique_word_count(read_table(spark, tables_dir, "tweets").select("seq", "text")))
 
 
 def message_term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,7 +213,8 @@ def median_unique_words_per_day(spark: SparkSession, tables_dir: str) -> DataFra
 def unique_words_summary_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per language tag: arrivals, word occurrences, and min, median and max
     of distinct words per message."""
-    feed = wordops.unique_word_count(feed_arrivals(spark, tables_dir, "text", "lang"), keep=["lang"])
+    feed = arrivals(wordops.unique_word_count(read_table(spark, tables_dir, "tweets").select("seq", "text", "lang"),
+                                              keep=["lang"]))
     hist = feed.groupBy("lang", "n_unique").agg(F.count(F.lit(1)).alias("n"), F.sum("n_tokens").alias("t"))
     return hist.groupBy("lang").agg(
         F.sum("n").cast("long").alias("n_tweets"),
@@ -218,15 +228,16 @@ def running_median_unique_words(spark: SparkSession, tables_dir: str, blocks: in
     """After each arrival, in seq order: its n_unique and the median of n_unique
     over all arrivals so far.
 
-    The feed is range-partitioned by seq once; removing reloaded copies (a hash
-    `distinct`, copies agree in every column) and the running median both
-    reuse that partitioning.
+    Distinct-word counts are computed in the scan's stage, so only narrow
+    (seq, n_unique) rows are shuffled. They are range-partitioned by seq once;
+    removing reloaded copies (a hash `distinct`, copies agree in every column)
+    and the running median both reuse that partitioning.
     """
     if blocks is None:
         blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    feed = (read_table(spark, tables_dir, "tweets").select("seq", "text")
-            .repartitionByRange(blocks, "seq").distinct())
-    counts = feed.select("seq", F.coalesce(n_unique(words("text")), F.lit(0).cast("long")).alias("n_unique"))
+    counts = (read_table(spark, tables_dir, "tweets")
+              .select("seq", F.coalesce(n_unique(words("text")), F.lit(0).cast("long")).alias("n_unique"))
+              .repartitionByRange(blocks, "seq").distinct())
     return medians.running_median(counts, "n_unique", "seq", partitioned=True) \
         .select("seq", "n_unique", "median")
 
@@ -235,18 +246,18 @@ def running_median_unique_words_by(spark: SparkSession, tables_dir: str, key: st
                                    key_expr=None, blocks: int | None = None) -> DataFrame:
     """Running median of distinct words per message within groups of `key`.
 
-    The feed is range-partitioned by (key, seq) straight from the scan; copies
-    of an arrival share every column, so a hash `distinct` removes them within
-    that partitioning, which then serves as the running median's blocks.
+    Distinct-word counts are computed in the scan's stage; the narrow rows
+    (key, seq, n_unique) are range-partitioned by (key, seq), copies (equal in
+    every column) are removed by a hash `distinct` within that partitioning,
+    which then serves as the running median's blocks.
     """
     if blocks is None:
         blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = ["seq", "text"] + ([key] if key_expr is None else ["received_at"])
-    feed = read_table(spark, tables_dir, "tweets").select(*cols)
-    if key_expr is not None:
-        feed = feed.withColumn(key, key_expr)
-    feed = feed.repartitionByRange(blocks, key, "seq").distinct()
-    counts = feed.select(key, "seq", F.coalesce(n_unique(words("text")), F.lit(0).cast("long")).alias("n_unique"))
+    tweets = read_table(spark, tables_dir, "tweets")
+    key_col = F.col(key) if key_expr is None else key_expr
+    counts = (tweets.select(key_col.alias(key), "seq",
+                            F.coalesce(n_unique(words("text")), F.lit(0).cast("long")).alias("n_unique"))
+                    .repartitionByRange(blocks, key, "seq").distinct())
     return medians.running_median(counts, "n_unique", "seq", by=[key], partitioned=True) \
         .select(key, "seq", "n_unique", "median")
 

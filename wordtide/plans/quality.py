@@ -36,7 +36,10 @@ def word_count_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_median_unique_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running median of distinct words per message over first deliveries only."""
-    firsts = wordops.with_unique_count(_first_arrivals(spark, tables_dir, "text")).drop("text")
+    # Distinct words per message are counted before the first deliveries are
+    # picked, so only narrow rows are shuffled.
+    rows = wordops.with_unique_count(read_table(spark, tables_dir, "tweets").select("seq", "tweet_id", "text"))
+    firsts = quality.first_deliveries(rows.drop("text"))
     return medians.running_median(firsts, "n_unique", "seq").select("seq", "tweet_id", "n_unique", "median")
 
 
