@@ -32,6 +32,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -195,9 +196,18 @@ def running_median(df: DataFrame, value: str, order: str | Sequence[str], by: Se
     # computed once, and the blocks stay the same even if an executor is lost
     # (range boundaries come from sampling, which depends on input order).
     ensure_checkpoint_dir(spark)
-    if not partitioned:
-        df = df.repartitionByRange(blocks, *keys, *orders)
-    blocked = df.withColumn("_block", F.spark_partition_id()).checkpoint(eager=True)
+    if partitioned:
+        blocked = df.withColumn("_block", F.spark_partition_id()).checkpoint(eager=True)
+    else:
+        # Range partitioning first samples its input with a job of its own;
+        # keeping the input for the length of that step computes it once.
+        source = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            blocked = (source.repartitionByRange(blocks, *keys, *orders)
+                             .withColumn("_block", F.spark_partition_id())
+                             .checkpoint(eager=True))
+        finally:
+            source.unpersist()
 
     hist = (blocked.where(F.col(value).isNotNull())
                    .groupBy(*keys, "_block", F.col(value).cast("double").alias("_v"))

@@ -235,11 +235,24 @@ def running_median_unique_words(spark: SparkSession, tables_dir: str, blocks: in
     """
     if blocks is None:
         blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = (read_table(spark, tables_dir, "tweets")
-              .select("seq", F.coalesce(n_unique(words("text")), F.lit(0).cast("long")).alias("n_unique"))
-              .repartitionByRange(blocks, "seq").distinct())
-    return medians.running_median(counts, "n_unique", "seq", partitioned=True) \
-        .select("seq", "n_unique", "median")
+    narrow = (read_table(spark, tables_dir, "tweets")
+              .select("seq", F.coalesce(n_unique(words("text")), F.lit(0).cast("long")).alias("n_unique")))
+    return _blocked_median(narrow, blocks, []).select("seq", "n_unique", "median")
+
+
+def _blocked_median(narrow: DataFrame, blocks: int, keys: list[str]) -> DataFrame:
+    """Range-partition narrow (keys, seq, n_unique) rows, drop copies within that
+    partitioning and run the running median over it. The narrow rows are kept
+    while the range partitioning samples them, so the tokenizer runs once; the
+    running median fixes its blocks in a checkpoint before they are released."""
+    from pyspark import StorageLevel
+
+    source = narrow.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = source.repartitionByRange(blocks, *keys, "seq").distinct()
+        return medians.running_median(counts, "n_unique", "seq", by=keys, partitioned=True)
+    finally:
+        source.unpersist()
 
 
 def running_median_unique_words_by(spark: SparkSession, tables_dir: str, key: str,
@@ -255,10 +268,9 @@ def running_median_unique_words_by(spark: SparkSession, tables_dir: str, key: st
         blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tweets = read_table(spark, tables_dir, "tweets")
     key_col = F.col(key) if key_expr is None else key_expr
-    counts = (tweets.select(key_col.alias(key), "seq",
-                            F.coalesce(n_unique(words("text")), F.lit(0).cast("long")).alias("n_unique"))
-                    .repartitionByRange(blocks, key, "seq").distinct())
-    return medians.running_median(counts, "n_unique", "seq", by=[key], partitioned=True) \
+    narrow = tweets.select(key_col.alias(key), "seq",
+                           F.coalesce(n_unique(words("text")), F.lit(0).cast("long")).alias("n_unique"))
+    return _blocked_median(narrow, blocks, [key]) \
         .select(key, "seq", "n_unique", "median")
 
 
