@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.text import count_line, legacy_words, n_unique, utc_day, words
+from wordtide.functions.text import count_line, n_unique, utc_day, words
 from wordtide.operators import medians, words as wordops
 from wordtide.session import work_path
 from wordtide.sources.tables import arrivals, read_table
@@ -289,11 +289,6 @@ def running_median_unique_words_daily(spark: SparkSession, tables_dir: str) -> D
     return running_median_unique_words_by(spark, tables_dir, "day", utc_day("received_at"))
 
 
-def legacy_unique_counts(df: DataFrame, text: str = "text") -> DataFrame:
-    """`df` plus n_unique under the old program's rule (empty pieces count)."""
-    return df.withColumn("n_unique", F.coalesce(n_unique(legacy_words(text)), F.lit(0).cast("long")))
-
-
 def published_medians(spark: SparkSession, tables_dir: str, out_path: str | None = None,
                       single_file: bool = False) -> DataFrame:
     """Write the running median of distinct words per message as text, one
