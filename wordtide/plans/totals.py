@@ -3,14 +3,17 @@
 `merge_word_totals` folds a batch of new messages into a word totals table.
 Without a transactional table format, the table is a folder of versions:
 
-    <table>/v=<k>/          one full Parquet snapshot per applied batch
-    <table>/_applied/<id>   one marker per applied batch id
-
-Applying a batch writes snapshot k+1 from snapshot k and the batch's counts,
-then writes the marker. Readers take the newest snapshot that has a marker.
-A batch whose marker exists is skipped, so replaying a batch changes nothing,
-and a crash between the two writes leaves an unmarked snapshot that is
-overwritten by the retry.
+    <table>/v=0/            the published totals, copied once
+    <table>/v=<k>/          the words batch k changed, with their new totals
+    <table>/_applied/v=<k>  marker naming the batch id applied as version k
+
+The table's current content is the newest row of every word among marked
+versions. Applying a batch reads the current rows of the batch's words only,
+writes their new totals as the next version, then writes the marker, so a
+batch writes as many rows as it has distinct words, not the whole table. A
+batch id that already has a marker is skipped, so replaying a batch changes
+nothing, and a crash between the two writes leaves an unmarked version that
+the retry overwrites.
 
 `continue_running_median` continues the running median from a saved
 histogram of distinct-word counts and saves the updated histogram.
@@ -69,11 +72,14 @@ def totals_version(spark: SparkSession, table: str) -> int:
 
 
 def read_totals(spark: SparkSession, table: str) -> DataFrame:
-    """The newest committed snapshot of a totals table."""
-    v = totals_version(spark, table)
-    if v < 0:
-        raise FileNotFoundError(f"no committed snapshot in {table}")
-    return spark.read.parquet(f"{table}/v={v}")
+    """The current totals: the newest row of every word among marked versions."""
+    versions = [v for v, _ in _applied(spark, table)]
+    if not versions:
+        raise FileNotFoundError(f"no committed version in {table}")
+    rows = spark.read.option("basePath", table).parquet(*[f"{table}/v={v}" for v in versions])
+    return (rows.groupBy("word")
+                .agg(F.max_by(F.struct("n", "last_seen"), F.col("v")).alias("_row"))
+                .select("word", "_row.n", "_row.last_seen"))
 
 
 def create_totals_table(spark: SparkSession, table: str, totals: DataFrame) -> None:
@@ -90,13 +96,13 @@ def batch_word_totals(batch: DataFrame, text: str = "text", ts: str = "received_
                  .groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.max(ts).alias("last_seen")))
 
 
-def fold_totals(old: DataFrame, batch_counts: DataFrame) -> DataFrame:
-    """Upsert: n adds up; last_seen is the batch's when the word is in the batch."""
-    b = batch_counts.select("word", F.col("n").alias("_bn"), F.col("last_seen").alias("_bl"))
-    return (old.join(b, "word", "full_outer")
-               .select("word",
-                       (F.coalesce("n", F.lit(0)) + F.coalesce("_bn", F.lit(0))).cast("long").alias("n"),
-                       F.coalesce("_bl", "last_seen").alias("last_seen")))
+def fold_totals(current: DataFrame, batch_counts: DataFrame) -> DataFrame:
+    """New totals of the batch's words: old n (0 if new) plus the batch's n;
+    last_seen is the batch's."""
+    old = current.select("word", F.col("n").alias("_old"))
+    return (batch_counts.join(old, "word", "left")
+                        .select("word", (F.coalesce("_old", F.lit(0)) + F.col("n")).cast("long").alias("n"),
+                                "last_seen"))
 
 
 def merge_batch(spark: SparkSession, table: str, batch_counts: DataFrame, batch_id: str) -> bool:
@@ -105,11 +111,15 @@ def merge_batch(spark: SparkSession, table: str, batch_counts: DataFrame, batch_
     applied = _applied(spark, table)
     if any(b == batch_id for _, b in applied):
         return False
-    v = applied[-1][0] if applied else -1
-    if v < 0:
+    if not applied:
         raise FileNotFoundError(f"create the totals table {table} first")
-    new = fold_totals(spark.read.parquet(f"{table}/v={v}"), batch_counts)
-    new.write.mode("overwrite").parquet(f"{table}/v={v + 1}")
+    v = applied[-1][0]
+    counts = batch_counts.persist()
+    try:
+        current = read_totals(spark, table).join(counts.select("word"), "word", "left_semi")
+        fold_totals(current, counts).write.mode("overwrite").parquet(f"{table}/v={v + 1}")
+    finally:
+        counts.unpersist()
     _mark(spark, table, v + 1, batch_id)
     return True
 
