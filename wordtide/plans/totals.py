@@ -8,7 +8,7 @@ Without a transactional table format, the table is a folder of versions:
     <table>/_applied/v=<k>  marker naming the batch id applied as version k
 
 The table's current content is the newest row of every word among marked
-versions. Applying a batch reads the current rows of the batch's words only,
+versions since the newest full one (the copy, or a compaction). Applying a batch reads the current rows of the batch's words only,
 writes their new totals as the next version, then writes the marker, so a
 batch writes as many rows as it has distinct words, not the whole table. A
 batch id that already has a marker is skipped, so replaying a batch changes
@@ -39,8 +39,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _applied(spark: SparkSession, table: str) -> list[tuple[int, str]]:
-    """(version, batch id) of every applied batch, oldest first."""
+def _applied(spark: SparkSession, table: str) -> list[tuple[int, str, bool]]:
+    """(version, batch id, holds every word) of every marked version, oldest first."""
     fs, root = _fs(spark, f"{table}/_applied")
     if not fs.exists(root):
         return []
@@ -53,15 +53,15 @@ def _applied(spark: SparkSession, table: str) -> list[tuple[int, str]]:
                 body = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
             finally:
                 stream.close()
-            out.append((int(name[2:]), body["batch_id"]))
+            out.append((int(name[2:]), body["batch_id"], bool(body.get("full", False))))
     return sorted(out)
 
 
-def _mark(spark: SparkSession, table: str, version: int, batch_id: str) -> None:
+def _mark(spark: SparkSession, table: str, version: int, batch_id: str, full: bool = False) -> None:
     fs, p = _fs(spark, f"{table}/_applied/v={version}")
     stream = fs.create(p, True)
     try:
-        stream.write(bytearray(json.dumps({"batch_id": batch_id}).encode("utf-8")))
+        stream.write(bytearray(json.dumps({"batch_id": batch_id, "full": full}).encode("utf-8")))
     finally:
         stream.close()
 
@@ -72,22 +72,35 @@ def totals_version(spark: SparkSession, table: str) -> int:
 
 
 def read_totals(spark: SparkSession, table: str) -> DataFrame:
-    """The current totals: the newest row of every word among marked versions."""
-    versions = [v for v, _ in _applied(spark, table)]
-    if not versions:
+    """The current totals: the newest row of every word among marked versions,
+    starting from the newest version that holds every word."""
+    applied = _applied(spark, table)
+    if not applied:
         raise FileNotFoundError(f"no committed version in {table}")
+    start = max(i for i, (_, _, full) in enumerate(applied) if full)
+    versions = [v for v, _, _ in applied[start:]]
     rows = spark.read.option("basePath", table).parquet(*[f"{table}/v={v}" for v in versions])
     return (rows.groupBy("word")
                 .agg(F.max_by(F.struct("n", "last_seen"), F.col("v")).alias("_row"))
                 .select("word", "_row.n", "_row.last_seen"))
 
 
+def compact_totals(spark: SparkSession, table: str) -> int:
+    """Write the current totals as a new version holding every word, so reads
+    start there; earlier versions stay in place. Returns the new version."""
+    applied = _applied(spark, table)
+    v = applied[-1][0] + 1
+    read_totals(spark, table).write.mode("overwrite").parquet(f"{table}/v={v}")
+    _mark(spark, table, v, f"compaction-{v}", full=True)
+    return v
+
+
 def create_totals_table(spark: SparkSession, table: str, totals: DataFrame) -> None:
     """Start a totals table from published totals (word, n, last_seen) as version 0."""
     if totals_version(spark, table) >= 0:
         return
     totals.select("word", "n", "last_seen").write.mode("overwrite").parquet(f"{table}/v=0")
-    _mark(spark, table, 0, "initial")
+    _mark(spark, table, 0, "initial", full=True)
 
 
 def batch_word_totals(batch: DataFrame, text: str = "text", ts: str = "received_at") -> DataFrame:
@@ -109,7 +122,7 @@ def merge_batch(spark: SparkSession, table: str, batch_counts: DataFrame, batch_
     """Apply one batch's word totals to the table once. Returns False when the
     batch was already applied."""
     applied = _applied(spark, table)
-    if any(b == batch_id for _, b in applied):
+    if any(b == batch_id for _, b, _ in applied):
         return False
     if not applied:
         raise FileNotFoundError(f"create the totals table {table} first")
