@@ -95,10 +95,11 @@ def _request_kernel(key: tuple, counts: pd.DataFrame) -> pd.DataFrame:
     grid = np.zeros((len(blocks), ranges), dtype=np.int64)
     bi = np.searchsorted(blocks, counts["_block"].to_numpy())
     np.add.at(grid, (bi, counts["_r"].to_numpy()), counts["_c"].to_numpy())
-    before = np.cumsum(grid, axis=0) - grid           # rows of earlier blocks, per range
+    prefix = np.zeros(ranges, dtype=np.int64)        # rows of earlier blocks, per range
     out = []
     for i, b in enumerate(blocks.tolist()):
-        prefix = before[i]
+        if i:
+            prefix += grid[i - 1]
         p_total = int(prefix.sum())
         if p_total == 0:
             continue
