@@ -67,6 +67,7 @@ def _mark(spark: SparkSession, table: str, version: int, batch_id: str, full: bo
 
 
 def totals_version(spark: SparkSession, table: str) -> int:
+    """The newest marked version of a totals table, -1 when it has none."""
     applied = _applied(spark, table)
     return applied[-1][0] if applied else -1
 
