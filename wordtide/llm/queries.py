@@ -6,9 +6,11 @@ or conversation, with digests in place of long results.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.llm import exact_dedup, quality_rules, simhash
+from wordtide.llm import exact_dedup, packing, quality_rules, secrets, simhash
 from wordtide.sources.tables import read_table
 
 
@@ -29,3 +31,18 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.find_near_copies(read_table(spark, tables_dir, "documents"), shingle_words=3, max_distance=2)
     return found.select("doc_id", "fingerprint", "component_id")
+
+
+def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secret candidates and the spans judged to be secrets in every document."""
+    return secrets.find_secrets(read_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token pieces and their places in sequences of 2,048 tokens."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), word_tokenizer(), capacity=2048)
+
+
+def word_tokenizer() -> str:
+    """The word-end BPE file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
