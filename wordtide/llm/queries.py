@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.llm import exact_dedup, packing, quality_rules, secrets, simhash
+from wordtide.llm import exact_dedup, packing, quality_rules, secrets, simhash, substring_dedup
 from wordtide.sources.tables import read_table
 
 
@@ -46,3 +46,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_tokenizer() -> str:
     """The word-end BPE file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 50-word passages that an earlier document has."""
+    found = substring_dedup.remove_repeats(read_table(spark, tables_dir, "documents"), window=50)
+    return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
