@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from wordtide.llm.storage import saved, whole_text
+from wordtide.llm.storage import saved, whole_text, worker_state
 
 CACHED_WORDS = 400_000
 ID_BYTES = 4
@@ -27,6 +28,12 @@ SEPARATOR = bytes(ID_BYTES)                  # id 0 ends each document
 Configuration = tuple[tuple[int, ...], int]
 
 
+def _tokenizer(path: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, with_ids: bool = False) -> DataFrame:
     """Each document's token ids and a closing 0, cut into pieces only where they exceed `capacity`.
 
@@ -34,16 +41,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, wit
     32-bit ids) and, if asked for, the ids themselves. Null text counts as empty
     and gives one piece of length 1. The tokenizer must treat words apart (drop
     white space, as word-end BPE does) and ignore case: each different word is
-    then encoded once per task and remembered.
+    then encoded once and remembered.
     """
     kinds = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     names = [k.split()[0] for k in kinds.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
-        known: dict[bytes, bytes] = {}
+        tokenizer, known = worker_state(("words", tokenizer_file), lambda: (_tokenizer(tokenizer_file), {}))
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

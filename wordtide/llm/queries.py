@@ -9,10 +9,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wordtide.llm import exact_dedup, packing, quality_rules, secrets, simhash, substring_dedup
+from wordtide.llm import (byte_bpe, exact_dedup, line_dedup, packing, quality_classifier, quality_rules, secrets,
+                          simhash, substring_dedup)
 from wordtide.sources.tables import read_table
 
+#: How the byte-level vocabulary's texts are split before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 def documents_by_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics and the learned rules' verdict for every document."""
@@ -52,3 +57,25 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the 50-word passages that an earlier document has."""
     found = substring_dedup.remove_repeats(read_table(spark, tables_dir, "documents"), window=50)
     return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded with the byte-level vocabulary and decoded again."""
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = byte_bpe.encode(read_table(spark, tables_dir, "documents"), ranks, SPLIT_PATTERN)
+    return byte_bpe.decode(encoded, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labels table."""
+    docs = read_table(spark, tables_dir, "documents")
+    return quality_classifier.score(docs, quality_classifier.train(docs, read_table(spark, tables_dir, "labels")))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier place has."""
+    found = line_dedup.remove_repeated_lines(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable, Hashable
+from types import ModuleType
+from typing import TypeVar
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +26,22 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+T = TypeVar("T")
+
+
+def worker_state(key: Hashable, make: Callable[[], T]) -> T:
+    """What `make` gives, made once in each Python worker process.
+
+    Functions reach executors with their code, so their own module variables are
+    new in every task. What should outlast a task, such as a tokenizer with the
+    words it has seen, is kept in a module of the process. Losing it only costs time.
+    """
+    kept = sys.modules.setdefault("wordtide_worker_state", ModuleType("wordtide_worker_state"))
+    if key not in kept.__dict__:
+        kept.__dict__[key] = make()
+    return kept.__dict__[key]
+
+
 def whole_text(text: str = "text") -> Column:
     """The text of a document; null counts as empty."""
     return F.coalesce(F.col(text), F.lit(""))
