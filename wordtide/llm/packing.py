@@ -8,6 +8,8 @@ rounded. The plan's size depends on the capacity, not on the number of pieces.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 from zlib import crc32
@@ -20,7 +22,8 @@ from tokenizers import Tokenizer
 
 from wordtide.llm.storage import saved, whole_text, worker_state
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
+LETTERS_AND_STOP = re.compile(rb"([a-z]+)([^a-z0-9'\x00-\x20\x7f-\xff]*)")      # a run of ASCII signs may follow
 ID_BYTES = 4
 SEPARATOR = bytes(ID_BYTES)                  # id 0 ends each document
 
@@ -34,14 +37,31 @@ def _tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+def _learn(tokenizer: Tokenizer, known: dict[bytes, bytes], words: list[bytes]) -> None:
+    """Add the ids of new lower-case words. Plain letters, which need no normalising or
+    splitting, go straight to the merges; signs after them are encoded on their own."""
+    merge, hard = tokenizer.model.tokenize, []
+    for word in words:
+        if simple := LETTERS_AND_STOP.fullmatch(word):
+            letters, stop = simple.groups()
+            ids = [t.id for t in merge(letters.decode())]
+            if stop and stop not in known:
+                known[stop] = np.array(tokenizer.encode(stop.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            known[word] = array("I", ids).tobytes() + (known[stop] if stop else b"")
+        else:
+            hard.append(word)
+    for word, found in zip(hard, tokenizer.encode_batch_fast([w.decode() for w in hard], add_special_tokens=False)):
+        known[word] = np.array(found.ids, "<u4").tobytes()
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, with_ids: bool = False) -> DataFrame:
     """Each document's token ids and a closing 0, cut into pieces only where they exceed `capacity`.
 
     Returns doc_id, piece (from 0), start, length, ids_crc32 (of little-endian
     32-bit ids) and, if asked for, the ids themselves. Null text counts as empty
     and gives one piece of length 1. The tokenizer must treat words apart (drop
-    white space, as word-end BPE does) and ignore case: each different word is
-    then encoded once and remembered.
+    white space, as word-end BPE does), part letters from punctuation and ignore
+    case: each different word is then encoded once and remembered.
     """
     kinds = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     names = [k.split()[0] for k in kinds.split(", ")]
@@ -56,9 +76,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, wit
                 if None in parts:
                     if len(known) > CACHED_WORDS:
                         known.clear()
-                    new = list(dict.fromkeys(w for w in words if w not in known))
-                    for word, found in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                        known[word] = np.array(found.ids, "<u4").tobytes()
+                    _learn(tokenizer, known, [w for w in dict.fromkeys(words) if w not in known])
                     parts = [known[w] for w in words]
                 ids = b"".join(parts) + SEPARATOR
                 for n, at in enumerate(range(0, len(ids), capacity * ID_BYTES)):
