@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import base64
 import codecs
+import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,8 +24,10 @@ from pyspark.sql import functions as F
 
 from wordtide.llm.storage import whole_text, worker_state
 
-CACHED_PIECES = 400_000
-MAX_STATES = 150_000
+CACHED_PIECES = 600_000
+MAX_STATES = 80_000
+ROWS = 500                                   # texts whose tokens are held at a time
+SPACE_RUN = re.compile(r" (?:\s|\Z)")
 FINAL = 1 << 60                              # later than every merge
 
 
@@ -136,31 +140,66 @@ class Transducer:
         return out + [self.ranks[t] for t in state.starts[-1][1]]
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame:
-    """doc_id and ids (array of token ids) for the whole text of each row.
-
-    The text is split by `pattern` and each match is encoded on its own, without
-    special tokens. Null and empty texts have no tokens.
+class WordEncoder:
+    """Token ids of whole texts, remembering words and pieces that were seen before."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
+        self.transducer, self.split = Transducer(ranks), regex.compile(pattern).findall
+        self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.tokens = {rank: token for token, rank in ranks.items()}
+
+    def pieces_of(self, text: str) -> bytes:
+        out = []
+        for piece in self.split(text):
+            ids = self.pieces.get(piece)
+            if ids is None:
+                if len(self.pieces) > CACHED_PIECES:
+                    self.pieces.clear()
+                ids = self.pieces[piece] = array("i", self.transducer.encode(piece.encode())).tobytes()
+            out.append(ids)
+        return b"".join(out)
+
+    def encode(self, text: str) -> np.ndarray:
+        """Where each space stands alone, a match starts at every space, so words
+        are looked up one by one; other texts are split as a whole."""
+        first, *words = text.split(" ")
+        if SPACE_RUN.search(text):
+            return np.frombuffer(self.pieces_of(text), "i4")
+        parts = list(map(self.words.get, words))
+        if None in parts:
+            if len(self.words) > CACHED_PIECES:
+                self.words.clear()
+            for i, part in enumerate(parts):
+                if part is None:
+                    word = words[i]
+                    parts[i] = self.words.get(word) or self.words.setdefault(word, self.pieces_of(" " + word))
+        return np.frombuffer(self.pieces_of(first) + b"".join(parts), "i4")
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str, read_back: bool = False) -> DataFrame:
+    """doc_id and ids (array of token ids) for the whole text of each row, and, if
+    asked for, `text` as it is decoded from the ids.
+
+    The text is split by `pattern`, which must let a space begin the match of the
+    word after it, and each match is encoded on its own, without special tokens.
+    Null and empty texts have no tokens.
     """
+    key = ("byte BPE", pattern, len(ranks), hash(frozenset(ranks.items())))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer, known = worker_state(("byte BPE", len(ranks), hash(frozenset(ranks.items()))), lambda: (Transducer(ranks), {}))
-        split = regex.compile(pattern).findall
+        encoder = worker_state(key, lambda: WordEncoder(ranks, pattern))
         for batch in batches:
-            out = []
-            for text in batch.column(1):
-                pieces = split(text.as_py())
-                parts = list(map(known.get, pieces))
-                if None in parts:
-                    if len(known) > CACHED_PIECES:
-                        known.clear()
-                    for piece in pieces:
-                        if piece not in known:
-                            known[piece] = np.array(transducer.encode(piece.encode()), "<i4").tobytes()
-                    parts = [known[p] for p in pieces]
-                out.append(np.frombuffer(b"".join(parts), "<i4"))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.list_(pa.int32()))], names=["doc_id", "ids"])
-
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(run, "doc_id long, ids array<int>")
+            for start in range(0, len(batch), ROWS):
+                own = batch.slice(start, ROWS)
+                ids = [encoder.encode(t.as_py()) for t in own.column(1)]
+                columns = [own.column(0), pa.array(ids, pa.list_(pa.int32()))]
+                if read_back:
+                    columns.append(pa.array([read_ids(i, encoder.tokens) for i in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "text"][:len(columns)])
+
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(
+        run, "doc_id long, ids array<int>" + ", text string" * read_back)
 
 
 def decode_stream(ids: Iterable[int], tokens: dict[int, bytes]) -> Iterator[str]:
@@ -174,18 +213,20 @@ def decode_stream(ids: Iterable[int], tokens: dict[int, bytes]) -> Iterator[str]
         yield text
 
 
+def read_ids(ids: np.ndarray, tokens: dict[int, bytes], block: int = 4096) -> str:
+    """The text of all ids, decoded block by block like a stream."""
+    decoder = codecs.getincrementaldecoder("utf-8")("replace")
+    own = ids.tolist()
+    parts = [decoder.decode(b"".join([tokens[t] for t in own[i:i + block]])) for i in range(0, len(own), block)]
+    return "".join([*parts, decoder.decode(b"", True)])
+
+
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """`encoded` (doc_id, ids) with `text`, read back from the ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in ranks.items()}
-        block = 4096
         for batch in batches:
-            texts = []
-            for ids in batch.column("ids"):
-                decoder = codecs.getincrementaldecoder("utf-8")("replace")
-                own = ids.values.to_numpy().tolist()
-                texts.append("".join([*(decoder.decode(b"".join([tokens[t] for t in own[i:i + block]])) for i in range(0, len(own), block)),
-                                      decoder.decode(b"", True)]))
+            texts = [read_ids(ids.values.to_numpy(), tokens) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")

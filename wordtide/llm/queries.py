@@ -62,8 +62,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded with the byte-level vocabulary and decoded again."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = byte_bpe.encode(read_table(spark, tables_dir, "documents"), ranks, SPLIT_PATTERN)
-    return byte_bpe.decode(encoded, ranks).select(
+    encoded = byte_bpe.encode(read_table(spark, tables_dir, "documents"), ranks, SPLIT_PATTERN, read_back=True)
+    return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
