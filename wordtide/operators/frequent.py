@@ -1,65 +1,25 @@
-"""Frequent words with small memory: mergeable Misra-Gries summaries.
-
-A summary keeps at most k counters. Adding counts and then subtracting the
-(k+1)-th largest counter from all (dropping those that reach zero) keeps it
-at k counters, and every counter stays an underestimate of its word's true
-count by at most (N - counted mass) / (k + 1), also after summaries are summed
-and reduced again (Agarwal et al., "Mergeable summaries", PODS 2012). With
-k + 1 >= 1/e every estimate is within e*N.
-
-Each task folds its Arrow batches into one summary, so a task holds about
-k plus one batch's distinct words; only k counters per task are shuffled.
-"""
+"""Frequent words with small memory, from Spark's frequent-items sketch."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most k counters: subtract the (k+1)-th largest, drop the rest."""
-    if len(counts) <= k:
-        return counts
-    cut = np.partition(counts.to_numpy(), len(counts) - k - 1)[len(counts) - k - 1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _summary_kernel(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            batch = pdf["word"].value_counts()
-            summary = _reduce(summary.add(batch, fill_value=0).astype("int64"), k)
-        if len(summary):
-            yield pd.DataFrame({"word": summary.index.to_numpy(), "c": summary.to_numpy(dtype="int64")})
-    return run
-
-
 def frequent_words(tokens: DataFrame, share: float, slack: float, word: str = "word") -> DataFrame:
-    """Words with at least `share` of all occurrences, estimated within
-    `slack` * N (N = all occurrences) using k = ceil(1/slack) counters.
+    """Words with at least `share` of all occurrences, with counts estimated
+    within `slack` * N (N = all occurrences), from one pass over the tokens.
 
-    Every word with count >= share*N is reported; no word below
-    (share - slack)*N is; each `n_est` undercounts by at most slack*N.
+    Every word with count >= share*N is reported, and no word below
+    (share - slack)*N. The sketch tracks five words for each 1/slack, so its
+    error stays well inside the slack.
     """
     if not 0 < slack < share <= 1:
         raise ValueError("need 0 < slack < share <= 1")
     k = math.ceil(1 / slack)
-    total = tokens.agg(F.count(F.lit(1))).first()[0]
-    summaries = (tokens.select(F.col(word).alias("word"))
-                       .mapInPandas(_summary_kernel(k), "word string, c long")
-                       .groupBy("word").agg(F.sum("c").alias("c")))
-    # The (k+1)-th largest summed counter: a distributed top-k of k+1 rows.
-    top = summaries.orderBy(F.col("c").desc()).limit(k + 1).collect()
-    cut = top[k]["c"] if len(top) > k else 0
-    return (summaries.select("word", (F.col("c") - F.lit(cut)).alias("n_est"))
-                     .where(F.col("n_est") >= F.lit((share - slack) * total)))
+    summary = tokens.agg(F.count(word).alias("total"), F.expr(f"approx_top_k({word}, {k}, {5 * k})").alias("top"))
+    return (summary.select("total", F.explode("top").alias("found"))
+                   .where(F.col("found.count") >= F.lit(share - slack / 2) * F.col("total"))
+                   .select(F.col("found.item").alias("word"), F.col("found.count").alias("n_est")))

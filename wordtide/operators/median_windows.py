@@ -365,19 +365,3 @@ def _range_column(cuts_b):
                 ids[idx] = _range_ids(label, pdf["_v"].to_numpy(dtype=np.float64)[idx], cuts)
             yield pdf.assign(_r=ids)
     return run
-
-
-# Distinct values one group may hold in `percentile`'s aggregation buffer.
-PERCENTILE_BUFFER_LIMIT = 1_000_000
-
-
-def histogram_median_auto(hist: DataFrame, value: str, n: str = "n", by: Sequence[str] = (),
-                          median_col: str = "median", count_col: str | None = None) -> DataFrame:
-    """Exact histogram median: `percentile` while every group's histogram fits
-    its buffer limit, else the ranged method. One aggregate decides."""
-    from wordtide.operators.medians import histogram_median
-
-    widest = hist.groupBy(*by).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
-    if widest <= PERCENTILE_BUFFER_LIMIT:
-        return histogram_median(hist, value, n, by=by, median_col=median_col, count_col=count_col)
-    return histogram_median_ranged(hist, value, n, by=by, median_col=median_col, count_col=count_col)

@@ -95,7 +95,7 @@ def daily_word_totals(spark: SparkSession, tables_dir: str, out_path: str | None
     counts = wordops.word_count(feed, by=["day"])
     path = out_path or work_path(spark, "daily-word-count")
     counts.write.mode("overwrite").partitionBy("day").parquet(path)
-    return spark.read.parquet(path).select("day", "word", "n")
+    return spark.read.schema(counts.schema).parquet(path).select("day", "word", "n")
 
 
 def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,10 +143,12 @@ def top_hashtags_daily(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 
 
 def _day_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct (UTC day, word) pairs of all arrivals with their occurrences `c`."""
+    """Distinct (UTC day, word) pairs of all arrivals with their occurrences `c`.
+
+    A day whose messages have no words has one pair with a null word and `c` 0."""
     feed = feed_arrivals(spark, tables_dir, "text", "received_at").withColumn("day", utc_day("received_at"))
-    return (feed.select("day", F.explode(words("text")).alias("word"))
-                .groupBy("day", "word").agg(F.count(F.lit(1)).alias("c")))
+    return (feed.select("day", F.explode_outer(words("text")).alias("word"))
+                .groupBy("day", "word").agg(F.count("word").alias("c")))
 
 
 def new_words_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,11 +161,11 @@ def new_words_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     day_words = _day_words(spark, tables_dir)
     known = read_table(spark, tables_dir, "word_totals").select("word", F.lit(True).alias("_known"))
-    first_day = (day_words.groupBy("word").agg(F.min("day").alias("day"))
+    first_day = (day_words.where("word is not null").groupBy("word").agg(F.min("day").alias("day"))
                           .join(known, "word", "left")
                           .where(F.col("_known").isNull())
                           .groupBy("day").agg(F.count(F.lit(1)).alias("n_new")))
-    per_day = day_words.groupBy("day").agg(F.count(F.lit(1)).alias("n_words"))
+    per_day = day_words.groupBy("day").agg(F.count("word").alias("n_words"))
     return (per_day.join(first_day, "day", "left")
                    .select("day", "n_words", F.coalesce("n_new", F.lit(0)).cast("long").alias("n_new")))
 
@@ -175,9 +177,9 @@ def vocabulary_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     occurrences per day.
     """
     day_words = _day_words(spark, tables_dir)
-    per_day = day_words.groupBy("day").agg(F.sum("c").alias("_t"), F.count(F.lit(1)).alias("_dw"))
-    first_seen = (day_words.groupBy("word").agg(F.min("day").alias("day"), F.sum("c").alias("_wc"))
-                           .groupBy("day").agg(F.count(F.lit(1)).alias("_w"), F.sum("_wc").alias("_x")))
+    per_day = day_words.groupBy("day").agg(F.sum("c").alias("_t"))
+    first_seen = (day_words.where("word is not null").groupBy("word").agg(F.min("day").alias("day"))
+                           .groupBy("day").agg(F.count(F.lit(1)).alias("_w")))
     # One row per day: the running sums run over a table of days only.
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return (per_day.join(first_seen, "day", "left")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.operators import medians, p2
-from wordtide.operators.median_windows import histogram_median_auto, running_median_auto
+from wordtide.operators.median_windows import histogram_median_ranged, running_median_auto
 from wordtide.sources.tables import metric_points, read_table
 
 
@@ -28,7 +28,7 @@ def series_value_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def series_histogram_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series: points and their exact median, from the value histogram."""
     hist = series_value_histogram(spark, tables_dir)
-    return histogram_median_auto(hist, "value", "n", by=["series"], count_col="n")
+    return histogram_median_ranged(hist, "value", "n", by=["series"], count_col="n")
 
 
 def series_running_median(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 quantiles of distinct words per message, and the P-square running estimate.
 
 Distinct counts use HyperLogLog++ sketches, quantiles use Greenwald-Khanna
-style summaries (`percentile_approx`), frequent words Misra-Gries summaries;
+style summaries (`percentile_approx`), frequent words a frequent-items sketch;
 all are merged from per-task partial states, so memory per group stays small
 whatever the data size.
 """
@@ -36,7 +36,7 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_words_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct words per UTC day of arrival."""
     tweets = read_table(spark, tables_dir, "tweets").select("text", "received_at")
-    return (tweets.select(utc_day("received_at").alias("day"), F.explode(words("text")).alias("word"))
+    return (tweets.select(utc_day("received_at").alias("day"), F.explode_outer(words("text")).alias("word"))
                   .groupBy("day")
                   .agg(F.approx_count_distinct("word", DISTINCT_RSD).cast("long").alias("n_words_est")))
 
@@ -44,8 +44,7 @@ def approx_distinct_words_daily(spark: SparkSession, tables_dir: str) -> DataFra
 def heavy_hitter_words(spark: SparkSession, tables_dir: str, share: float = 0.001,
                        slack: float = 0.0005) -> DataFrame:
     """Words making up at least `share` of all word occurrences over arrivals,
-    with estimated counts within `slack` of all occurrences, from mergeable
-    frequent-items summaries of ceil(1/slack) counters per task."""
+    with estimated counts within `slack` of all occurrences."""
     feed = feed_arrivals(spark, tables_dir, "text")
     return frequent_words(feed.select(F.explode(words("text")).alias("word")), share, slack)
 

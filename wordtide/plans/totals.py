@@ -143,14 +143,15 @@ def merge_word_totals(spark: SparkSession, tables_dir: str, table: str | None =
     """Fold the word counts of all feed arrivals into a copy of the published
     word totals table; returns the table after the merge.
 
-    The batch id defaults to a description of the batch (its arrival count and
-    seq range), so running the job twice on the same feed applies it once.
+    The batch id defaults to a fingerprint of all its `seq` values, so running
+    the job twice on the same feed applies it once.
     """
     table = table or work_path(spark, "word-totals")
     create_totals_table(spark, table, read_table(spark, tables_dir, "word_totals"))
     batch = feed_arrivals(spark, tables_dir, "text", "received_at")
     if batch_id is None:
-        stats = batch.agg(F.count(F.lit(1)), F.min("seq"), F.max("seq")).first()
+        digest = F.xxhash64("seq")
+        stats = batch.agg(F.count(F.lit(1)), F.bit_xor(digest), F.sum(digest.cast("decimal(38,0)"))).first()
         batch_id = f"feed:{stats[0]}:{stats[1]}:{stats[2]}"
     merge_batch(spark, table, batch_word_totals(batch), batch_id)
     return read_totals(spark, table)

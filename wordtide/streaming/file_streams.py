@@ -19,11 +19,11 @@ from wordtide.streaming.feed_streams import _start, running_median_step, start_w
 
 
 def line_source(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Lines of files landing in `folder`: text (terminator removed), `_file`, `_start`."""
-    reader = spark.readStream.option("lineSep", "\n")
+    """Lines of files landing anywhere under `folder`: text (terminator removed), `_file`, `_start`."""
+    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return with_file_columns(reader.text(folder))
+    return with_file_columns(reader.text(folder), by_arrival=True)
 
 
 def start_file_word_count(spark: SparkSession, folder: str, checkpoint: str, table: str,
@@ -38,7 +38,7 @@ def start_file_medians(spark: SparkSession, folder: str, checkpoint: str, out: s
     """Running median of distinct words per line as files land, one output per line.
 
     Lines are numbered in arrival order: earlier micro-batches first, then,
-    within a batch, by file path and line position. The numbering offset and
+    within a batch, by the time the file was written, its path and line position. The numbering offset and
     the value histogram of all earlier lines are saved per batch.
     """
     hist_table = f"{checkpoint.rstrip('/')}/histograms"
