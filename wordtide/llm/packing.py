@@ -126,7 +126,7 @@ def solve_weights(counts: np.ndarray, capacity: int, rounds: int = 30) -> dict[t
     prices = np.zeros(capacity + 1)
     prices[lengths] = lengths / capacity
     uses: dict[tuple[tuple[int, int], ...], float] = {}
-    for _ in range(rounds):
+    for _ in range(rounds if len(lengths) else 0):
         first = _best_fill(prices, capacity)[1]
         left = counts.astype(float)
         for length in lengths[::-1].tolist():
