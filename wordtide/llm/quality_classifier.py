@@ -53,13 +53,16 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = worker_state("word buckets", dict)
-        total = np.zeros(BUCKETS * SIZE)
+        total, seen = np.zeros(BUCKETS * SIZE), np.zeros(BUCKETS)
         for batch in batches:
             for text in batch.column(0):
                 words = bucketed(text.as_py(), known)
-                for at, near in ((words, words), (words[1:], words[:-1]), (words[:-1], words[1:])):
+                seen += np.bincount(words, minlength=BUCKETS)
+                for at, near in ((words[1:], words[:-1]), (words[:-1], words[1:])):
                     for place, sign in zip(places, signs):
                         np.add.at(total, at * SIZE + place[near], sign[near])
+        for place, sign in zip(places, signs):           # a word is also near itself, each time it occurs
+            np.add.at(total, np.arange(BUCKETS) * SIZE + place, sign * seen)
         table = total.reshape(BUCKETS, SIZE)
         used = np.flatnonzero(table.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c.astype(np.int64)) for c in table[used].T)], names=names)
