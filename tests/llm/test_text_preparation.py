@@ -218,6 +218,14 @@ def test_best_branch_of_a_reply_tree(spark):
     assert chat.format_conversations(messages, branches=2).count() == 2
 
 
+def test_long_chains_and_circles_of_replies(spark):
+    # Made-up messages: one long chain, a short one, and two that answer each other.
+    rows = [("long", i, i - 1 if i else None) for i in range(70)] + [("short", 5, None), ("short", 6, 5), ("circle", 1, 2), ("circle", 2, 1)]
+    messages = spark.createDataFrame([(*r, 0.0) for r in rows], "tree string, id long, parent long, score double")
+    found = {(r.tree, r.leaf, r.id, r.depth) for r in chat.best_paths(messages).collect()}
+    assert found == {("long", 69, i, i + 1) for i in range(70)} | {("short", 6, 5, 1), ("short", 6, 6, 2)}
+
+
 def test_control_strings_survive(spark):
     texts = ["\\<s>\\\\", "<\\s>", "<<s>>[[INST]", "a\\", "<|turn|>x<|text|>", "</s>[INST] ok [/INST]"]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", chat.escaped(F.col("t")).alias("e")).withColumn("back", chat.unescaped(F.col("e"))).collect()

@@ -38,7 +38,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     `messages` has tree, id, parent (null at a root) and score; ids are unique in
     their tree. Paths are ranked by the mean score of their messages, then by
     length, then by the smaller leaf id, and `branches` of them are chosen for each
-    tree. A message whose parent is missing is a root.
+    tree. A message whose parent is missing is a root. Messages that answer each
+    other in a circle have no root, so they are on no path.
     """
     messages = messages.select("tree", "id", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
     parents = messages.select("tree", F.col("id").alias("parent"), F.lit(True).alias("there"))
@@ -46,13 +47,18 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
                 .select("tree", "id", F.when(F.col("there"), F.col("parent")).alias("up"),
                         F.lit(1).cast("long").alias("depth"), F.col("score").cast("double").alias("total")), "replies")
     replied = far.where("up is not null").select("tree", F.col("up").alias("id")).distinct()
-    steps = []
-    while not far.where("up is not null").isEmpty():
-        steps.append(far.where("up is not null").select("tree", "id", "up"))
-        above = far.select("tree", F.col("id").alias("up"), F.col("up").alias("further"), F.col("depth").alias("more"), F.col("total").alias("extra"))
-        far = saved(far.join(above, ["tree", "up"], "left").select(
-            "tree", "id", F.col("further").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("extra", F.lit(0.0))).alias("total")), "replies")
+    largest = far.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
+    # Messages that have reached their root wait in `there`; only the others go on.
+    there, under_way, steps = far.where("up is null"), far.where("up is not null"), []
+    while len(steps) < largest.bit_length() and not under_way.isEmpty():
+        steps.append(under_way.select("tree", "id", "up"))
+        above = there.unionByName(under_way).select(
+            "tree", F.col("id").alias("up"), F.col("up").alias("further"), F.col("depth").alias("more"), F.col("total").alias("extra"))
+        moved = saved(under_way.join(above, ["tree", "up"]).select(
+            "tree", "id", F.col("further").alias("up"), (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("total") + F.col("extra")).alias("total")), "replies")
+        there, under_way = there.unionByName(moved.where("up is null")), moved.where("up is not null")
+    far = there
     rank = Window.partitionBy("tree").orderBy((F.col("total") / F.col("depth")).desc(), F.col("depth").desc(), "id")
     leaves = far.join(replied, ["tree", "id"], "left_anti").withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= branches)
     path = leaves.select("tree", F.col("id").alias("leaf"), "id")
