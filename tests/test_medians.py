@@ -157,20 +157,10 @@ def test_windowed_running_median_matches_brute_force(spark, blocks):
         assert [got[(k, s)] for s, _ in pts] == pytest.approx(want, nan_ok=True), k
 
 
-def test_auto_method_picks_windows_for_long_continuous_series(spark):
-    from wordtide.operators.median_windows import carried_histogram_rows, running_median_auto
-
-    rng = random.Random(8)
-    cont = spark.createDataFrame([("a", i, rng.random()) for i in range(3000)], "key string, seq long, value double")
-    ints = spark.createDataFrame([("a", i, float(rng.randint(0, 9))) for i in range(3000)],
-                                 "key string, seq long, value double")
-    carried, rows = carried_histogram_rows(cont, "value", ["key"], blocks=8)
-    assert rows == 3000 and carried > rows
-    carried, _ = carried_histogram_rows(ints, "value", ["key"], blocks=8)
-    assert carried < 100
-    got = [r.median for r in running_median_auto(cont, "value", "seq", by=["key"], blocks=8).orderBy("seq").collect()]
-    want = _brute([r.value for r in cont.orderBy("seq").collect()])
-    assert got == pytest.approx(want)
+def test_blocks_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(medians, "ROWS_PER_BLOCK", 100)
+    assert medians.block_count(spark.range(950)) == 10
+    assert medians.block_count(spark.range(0)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_ranged_histogram_median_matches_percentile(spark):

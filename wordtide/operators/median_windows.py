@@ -30,11 +30,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wordtide.operators.medians import _key_label, _running_medians
+from wordtide.operators.medians import _key_label, _running_medians, block_count
 from wordtide.session import ensure_checkpoint_dir
 
 # Value ranges per block, and sampled rows per value range. The per-key count
@@ -182,14 +183,17 @@ def running_median_windowed(df: DataFrame, value: str, order: str, by: Sequence[
     of distinct values. Values are compared as doubles."""
     spark = df.sparkSession
     keys = list(by)
-    if blocks is None:
-        blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ensure_checkpoint_dir(spark)
-    blocked = (df.repartitionByRange(blocks, *keys, order)
-                 .withColumn("_block", F.spark_partition_id())
-                 .withColumn("_kl", _key_label(keys))
-                 .withColumn("_v", F.col(value).cast("double"))
-                 .checkpoint(eager=True))
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)        # counted, sampled, then moved
+    try:
+        blocks = blocks or block_count(source)
+        blocked = (source.repartitionByRange(blocks, *keys, order)
+                         .withColumn("_block", F.spark_partition_id())
+                         .withColumn("_kl", _key_label(keys))
+                         .withColumn("_v", F.col(value).cast("double"))
+                         .checkpoint(eager=True))
+    finally:
+        source.unpersist()
     sc = spark.sparkContext
     slim = blocked.select("_kl", "_block", "_v")
     cuts_b = sc.broadcast(_value_ranges(spark, slim, blocks, seed))
@@ -201,6 +205,7 @@ def running_median_windowed(df: DataFrame, value: str, order: str, by: Sequence[
                                      "_kl string, _block int, _rlo long, _rhi long, _below long, _above long"))
     # One request per block that has earlier rows of its key: bounded by the block count.
     req = requests.toPandas()
+    requests = spark.createDataFrame(req, requests.schema)
     by_key = {label: part[["_block", "_rlo", "_rhi"]].to_numpy(dtype=np.int64)
               for label, part in req.groupby("_kl", sort=False)}
     requests_b = sc.broadcast(by_key)
@@ -236,40 +241,6 @@ def running_median_windowed(df: DataFrame, value: str, order: str, by: Sequence[
     return out
 
 
-def carried_histogram_rows(df: DataFrame, value: str, by: Sequence[str] = (),
-                           blocks: int | None = None) -> tuple[int, int]:
-    """(estimated rows the histogram method would carry between blocks, input
-    rows). The first is, per key, (blocks it spans - 1) x (its distinct
-    values). Aggregates only; two numbers reach the driver."""
-    spark = df.sparkSession
-    if blocks is None:
-        blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stats = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"),
-                                F.approx_count_distinct(value, 0.05).alias("_d"))
-    # One row per key: the total over keys is a window over this small table.
-    rows = F.sum("_n").over(Window.partitionBy(F.lit(0)))
-    per_block = F.greatest(F.lit(1.0), rows / F.lit(float(blocks)))
-    row = (stats.select("_n", "_d", F.ceil(F.col("_n") / per_block).alias("_span"))
-                .agg(F.sum(F.greatest(F.col("_span") - 1, F.lit(0)) * F.col("_d")).alias("_c"),
-                     F.sum("_n").alias("_rows"))
-                .first())
-    return int(row["_c"] or 0), int(row["_rows"] or 0)
-
-
-def running_median_auto(df: DataFrame, value: str, order: str, by: Sequence[str] = (),
-                        median_col: str = "median", blocks: int | None = None) -> DataFrame:
-    """Exact running median by the cheaper method for this input: the
-    histogram method while the histogram it carries between blocks stays
-    smaller than the input, else the windowed method, whose per-block input
-    is bounded whatever the number of distinct values."""
-    from wordtide.operators.medians import running_median
-
-    carried, rows = carried_histogram_rows(df, value, by, blocks)
-    if carried <= rows:
-        return running_median(df, value, order, by=by, median_col=median_col, blocks=blocks)
-    return running_median_windowed(df, value, order, by=by, median_col=median_col, blocks=blocks)
-
-
 # --- median of a histogram, in value ranges ---------------------------------
 
 def _weight_kernel(cuts_b):

@@ -39,6 +39,8 @@ from pyspark.sql import types as T
 
 from wordtide.session import ensure_checkpoint_dir
 
+ROWS_PER_BLOCK = 500_000                     # what one task of a running median holds
+
 
 def value_histogram(df: DataFrame, value: str, by: Sequence[str] = (), n_col: str = "n") -> DataFrame:
     """Rows per distinct non-null `value` (within groups `by`): `n`.
@@ -167,6 +169,13 @@ def _block_kernel(order: list[str], value: str, median_col: str):
     return run
 
 
+def block_count(rows: DataFrame) -> int:
+    """Blocks for a running median over `rows`: enough to keep each near
+    ROWS_PER_BLOCK rows, and at least one for each shuffle partition."""
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, -(-rows.count() // ROWS_PER_BLOCK))
+
+
 def running_median(df: DataFrame, value: str, order: str | Sequence[str], by: Sequence[str] = (),
                    median_col: str = "median", blocks: int | None = None,
                    prior: DataFrame | None = None, partitioned: bool = False) -> DataFrame:
@@ -181,16 +190,14 @@ def running_median(df: DataFrame, value: str, order: str | Sequence[str], by: Se
     (*by, `value`, `n`); they count as coming before every row, so a published
     histogram can be continued without rereading the rows behind it.
 
-    `blocks` is the number of range partitions (default: the session's shuffle
-    partition count); it changes balance and memory per task, never the result.
+    `blocks` is the number of range partitions (default: see `block_count`); it
+    changes balance and memory per task, never the result.
     With `partitioned=True` the caller has already range-partitioned `df` by
     (*by, order), and that partitioning is used as the blocks.
     """
     spark = df.sparkSession
     keys = list(by)
     orders = [order] if isinstance(order, str) else list(order)
-    if blocks is None:
-        blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The rows are read three times below (histogram, carried values, the
     # walk). They are fixed once in a reliable checkpoint: the input is
     # computed once, and the blocks stay the same even if an executor is lost
@@ -203,7 +210,7 @@ def running_median(df: DataFrame, value: str, order: str | Sequence[str], by: Se
         # keeping the input for the length of that step computes it once.
         source = df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            blocked = (source.repartitionByRange(blocks, *keys, *orders)
+            blocked = (source.repartitionByRange(blocks or block_count(source), *keys, *orders)
                              .withColumn("_block", F.spark_partition_id())
                              .checkpoint(eager=True))
         finally:

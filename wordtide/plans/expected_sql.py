@@ -218,3 +218,38 @@ m AS (SELECT a.file_path, min(b.file_path) AS same_as FROM c a JOIN c b
       ON a.body = b.body AND a.n_lines = b.n_lines AND a.file_path <> b.file_path GROUP BY a.file_path)
 SELECT s.file_path, s.n_lines, s.n_blank, s.n_tokens, coalesce(d.n_words, 0) AS n_words, s.crlf, m.same_as
 FROM s LEFT JOIN d USING (file_path) LEFT JOIN m USING (file_path)"""
+
+RUNNING_MEDIAN_LAG_SQL = _FEED + f"""
+, l AS (SELECT seq, (epoch_us(received_at) - epoch_us(created_at)) / 1000.0 AS lag_ms FROM a WHERE created_at IS NOT NULL)
+SELECT seq, lag_ms, {_running("lag_ms")} AS median FROM l"""
+
+CHARACTERISTIC_WORDS_BY_USER_SQL = _FEED + """
+, c AS (SELECT user_id, word, count(*) AS n FROM tok GROUP BY ALL),
+s AS (SELECT user_id, word, n, n * ln((SELECT count(DISTINCT user_id) FROM c) / count(*) OVER (PARTITION BY word)) AS score,
+             count(*) OVER (PARTITION BY word) AS authors FROM c),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 6) DESC, word) AS INTEGER) AS rank
+      FROM s WHERE authors > 1)
+SELECT user_id, rank, word, n, score FROM r WHERE rank <= 10"""
+
+TRENDING_WORDS_DAILY_SQL = _FEED + """
+, w AS (SELECT day, word, count(*) AS n FROM tok GROUP BY ALL),
+d AS (SELECT day, sum(n) AS c FROM w GROUP BY day),
+f AS (SELECT x.day, x.c, sum(y.c) AS e FROM d x JOIN d y ON y.day BETWEEN x.day - 7 AND x.day - 1 GROUP BY ALL),
+b AS (SELECT x.day, x.word, x.n, coalesce(sum(y.n), 0) AS n_before FROM w x
+      LEFT JOIN w y ON y.word = x.word AND y.day BETWEEN x.day - 7 AND x.day - 1 GROUP BY ALL),
+s AS (SELECT day, word, n, n_before, 2 * (n * ln(n / (c * (n + n_before) / (c + e)))
+        + CASE WHEN n_before > 0 THEN n_before * ln(n_before / (e * (n + n_before) / (c + e))) ELSE 0 END) AS score
+      FROM b JOIN f USING (day) WHERE n * e > n_before * c),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY round(score, 6) DESC, word) AS INTEGER) AS rank FROM s)
+SELECT day, rank, word, n, CAST(n_before AS BIGINT) AS n_before, score FROM r WHERE rank <= 10"""
+
+HASHTAG_COMMUNITIES_SQL = _FEED.replace("WITH a", "WITH RECURSIVE a", 1) + """
+, h AS (SELECT DISTINCT seq, word FROM tok WHERE length(word) >= 2 AND starts_with(word, '#')),
+n AS (SELECT word, count(*) AS n FROM h GROUP BY word),
+p AS (SELECT x.word AS a, y.word AS b, count(*) AS n FROM h x JOIN h y ON x.seq = y.seq AND x.word <> y.word GROUP BY ALL),
+l AS (SELECT p.a, p.b FROM p JOIN n na ON na.word = p.a JOIN n nb ON nb.word = p.b
+      WHERE p.n >= 3 AND p.n >= 0.05 * (na.n + nb.n - p.n)),
+reach AS (SELECT a AS tag, a AS other FROM l UNION SELECT reach.tag, l.b FROM reach JOIN l ON l.a = reach.other)
+SELECT tag, min(other) AS community, (SELECT n.n FROM n WHERE n.word = tag) AS n_tweets,
+       (SELECT count(*) FROM l WHERE l.a = tag) AS n_links
+FROM reach GROUP BY tag"""

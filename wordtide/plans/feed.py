@@ -142,7 +142,7 @@ def top_hashtags_daily(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     return wordops.top_k(tags, k, by=["day"]).select("day", "rank", "word", "n")
 
 
-def _day_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (UTC day, word) pairs of all arrivals with their occurrences `c`.
 
     A day whose messages have no words has one pair with a null word and `c` 0."""
@@ -159,7 +159,7 @@ def new_words_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     matched with an outer join (broadcast when the optimizer's size estimate
     allows) so the join is not pushed below that aggregate.
     """
-    day_words = _day_words(spark, tables_dir)
+    day_words = daily_words(spark, tables_dir)
     known = read_table(spark, tables_dir, "word_totals").select("word", F.lit(True).alias("_known"))
     first_day = (day_words.where("word is not null").groupBy("word").agg(F.min("day").alias("day"))
                           .join(known, "word", "left")
@@ -176,7 +176,7 @@ def vocabulary_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both come from one (day, word) aggregate: first-seen days per word, and
     occurrences per day.
     """
-    day_words = _day_words(spark, tables_dir)
+    day_words = daily_words(spark, tables_dir)
     per_day = day_words.groupBy("day").agg(F.sum("c").alias("_t"))
     first_seen = (day_words.where("word is not null").groupBy("word").agg(F.min("day").alias("day"))
                            .groupBy("day").agg(F.count(F.lit(1)).alias("_w")))
@@ -235,14 +235,12 @@ def running_median_unique_words(spark: SparkSession, tables_dir: str, blocks: in
     removing reloaded copies (a hash `distinct`, copies agree in every column)
     and the running median both reuse that partitioning.
     """
-    if blocks is None:
-        blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     narrow = (read_table(spark, tables_dir, "tweets")
               .select("seq", F.coalesce(n_unique(words("text")), F.lit(0).cast("long")).alias("n_unique")))
     return _blocked_median(narrow, blocks, []).select("seq", "n_unique", "median")
 
 
-def _blocked_median(narrow: DataFrame, blocks: int, keys: list[str]) -> DataFrame:
+def _blocked_median(narrow: DataFrame, blocks: int | None, keys: list[str]) -> DataFrame:
     """Range-partition narrow (keys, seq, n_unique) rows, drop copies within that
     partitioning and run the running median over it. The narrow rows are kept
     while the range partitioning samples them, so the tokenizer runs once; the
@@ -251,7 +249,7 @@ def _blocked_median(narrow: DataFrame, blocks: int, keys: list[str]) -> DataFram
 
     source = narrow.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = source.repartitionByRange(blocks, *keys, "seq").distinct()
+        counts = source.repartitionByRange(blocks or medians.block_count(source), *keys, "seq").distinct()
         return medians.running_median(counts, "n_unique", "seq", by=keys, partitioned=True)
     finally:
         source.unpersist()
@@ -266,8 +264,6 @@ def running_median_unique_words_by(spark: SparkSession, tables_dir: str, key: st
     every column) are removed by a hash `distinct` within that partitioning,
     which then serves as the running median's blocks.
     """
-    if blocks is None:
-        blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tweets = read_table(spark, tables_dir, "tweets")
     key_col = F.col(key) if key_expr is None else key_expr
     narrow = tweets.select(key_col.alias(key), "seq",

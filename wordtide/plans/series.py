@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.operators import medians, p2
-from wordtide.operators.median_windows import histogram_median_ranged, running_median_auto
-from wordtide.sources.tables import metric_points, read_table
+from wordtide.operators.median_windows import histogram_median_ranged, running_median_windowed
+from wordtide.sources.tables import arrivals, metric_points, read_table
 
 
 def series_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,13 +34,21 @@ def series_histogram_median(spark: SparkSession, tables_dir: str) -> DataFrame:
 def series_running_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median of every prefix of each series.
 
-    Series may hold continuous values, so the method is chosen by the size of
-    the histogram it would carry between blocks (see `median_windows`).
+    Series may hold continuous values, so each block gets only the earlier values
+    that its medians can reach (see `median_windows`).
     """
-    return running_median_auto(series_points(spark, tables_dir), "value", "seq", by=["series"]) \
+    return running_median_windowed(series_points(spark, tables_dir), "value", "seq", by=["series"]) \
         .select("series", "seq", "value", "median")
 
 
+def running_median_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After each arrival with a posting time, in seq order: its delivery lag in
+    milliseconds and the exact median of all lags so far."""
+    feed = arrivals(read_table(spark, tables_dir, "tweets").select("seq", "created_at", "received_at"))
+    lag = (F.unix_micros("received_at") - F.unix_micros("created_at")) / 1000.0
+    return running_median_windowed(feed.where("created_at is not null").select("seq", lag.alias("lag_ms")), "lag_ms", "seq")
+
+
 def series_binned_running_median(spark: SparkSession, tables_dir: str, width: float = 1.0) -> DataFrame:
     """Running median per series within width/2 of the exact one.
 
@@ -65,7 +73,7 @@ def series_approx_running_median(spark: SparkSession, tables_dir: str) -> DataFr
 def series_running_median_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series: how far the P-square estimate strays from the exact running median."""
     return p2.running_median_error(series_points(spark, tables_dir), "value", "seq", ["series"],
-                                   exact_median=running_median_auto) \
+                                   exact_median=running_median_windowed) \
         .select("series", "n", "mean_abs_error", "max_abs_error", "final_abs_error")
 
 
