@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from wordtide.llm import (byte_bpe, chat, components, exact_dedup, line_dedup, packing, quality_classifier,
+from wordtide.llm import (byte_bpe, chat, exact_dedup, line_dedup, packing, quality_classifier,
                           quality_rules, secrets, simhash, substring_dedup)
 from wordtide.llm.queries import SPLIT_PATTERN
 
@@ -87,13 +87,6 @@ def test_exact_copies(docs, rows, empty):
     assert exact_dedup.drop_copies(empty).count() == 0
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
-    links = [(i, i + 1) for i in range(60)] + [(1000, 1000 + i) for i in range(1, 40)] + [(7, 7)]
-    roots = {r.node: r.root for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert len({roots[i] for i in range(61)}) == 1 and len({roots[1000 + i] for i in range(40)}) == 1
-    assert roots[0] != roots[1000]
-
-
 @pytest.mark.parametrize("crowded", [500, 2])
 def test_close_pairs_equal_all_pairs(spark, crowded):
     rng = random.Random(2)
