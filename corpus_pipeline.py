@@ -39,7 +39,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences of 2,048 tokens."""
-    return packing.pack_documents(docs, word_tokenizer(), capacity=2048)
+    return packing.sequences(packing.pack_documents(docs, word_tokenizer(), capacity=2048))
 
 
 STAGES = [

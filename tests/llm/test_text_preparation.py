@@ -162,6 +162,19 @@ def test_packing_places_every_token_once(docs, rows, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_packed_sequences_hold_the_tokens(docs, rows, empty):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = packing.pack_documents(docs, path, 256)
+    found = packing.sequences(packed).collect()
+    pieces = sorted((p.doc_id, p.start, s.ids[p.offset:p.offset + p.length]) for s in found for p in s.pieces if p.doc_id is not None)
+    assert all(len(s.ids) == sum(p.length for p in s.pieces) <= 256 for s in found)
+    tokenizer = Tokenizer.from_file(path)
+    whole = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t in rows if i not in (None, 3)}     # 3 names two texts
+    assert {i: [x for own, _, ids in pieces if own == i for x in ids] for i in whole} == whole
+    assert packing.sequences(packing.pack_documents(empty, path)).count() == 0
+
+
 def test_byte_tokens_equal_the_library(docs, rows):
     import tiktoken
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))

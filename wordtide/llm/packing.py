@@ -12,7 +12,6 @@ import re
 from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -54,18 +53,14 @@ def _learn(tokenizer: Tokenizer, known: dict[bytes, bytes], words: list[bytes])
         known[word] = np.array(found.ids, "<u4").tobytes()
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFrame:
     """Each document's token ids and a closing 0, cut into pieces only where they exceed `capacity`.
 
-    Returns doc_id, piece (from 0), start, length, ids_crc32 (of little-endian
-    32-bit ids) and, if asked for, the ids themselves. Null text counts as empty
-    and gives one piece of length 1. The tokenizer must treat words apart (drop
-    white space, as word-end BPE does), part letters from punctuation and ignore
-    case: each different word is then encoded once and remembered.
+    Returns doc_id, piece (from 0), start, length and ids (little-endian 32-bit numbers).
+    Null text counts as empty and gives one piece of length 1. The tokenizer must
+    treat words apart (drop white space, as word-end BPE does), part letters from
+    punctuation and ignore case: each different word is then encoded once and remembered.
     """
-    kinds = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-    names = [k.split()[0] for k in kinds.split(", ")]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known = worker_state(("words", tokenizer_file), lambda: (_tokenizer(tokenizer_file), {}))
         for batch in batches:
@@ -81,13 +76,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, wit
                 ids = b"".join(parts) + SEPARATOR
                 for n, at in enumerate(range(0, len(ids), capacity * ID_BYTES)):
                     own = ids[at:at + capacity * ID_BYTES]
-                    row = (doc_id, n, at // ID_BYTES, len(own) // ID_BYTES, crc32(own))
-                    rows.append((*row, np.frombuffer(own, "<i4")) if with_ids else row)
-            columns = list(zip(*rows)) or [()] * len(names)
+                    rows.append((doc_id, n, at // ID_BYTES, len(own) // ID_BYTES, own))
+            columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [
-                pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())])], names=names)
+                pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()])], names=["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text")).mapInArrow(run, kinds)
+    return (docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+            .mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary"))
 
 
 def _best_fill(prices: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -217,7 +212,7 @@ def _ranked(pieces: DataFrame) -> DataFrame:
 
 
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
-    """`pieces` (doc_id, piece, start, length, ids_crc32; length at most `capacity`)
+    """`pieces` (doc_id, piece, start, length, ids; length at most `capacity`)
     with sequence_id and offset: sequences hold their pieces without gaps from 0."""
     pieces = saved(pieces.withColumns({"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}), "pieces")
     counts = np.zeros(capacity + 1, np.int64)
@@ -226,21 +221,33 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     found = places(plan_sequences(counts, capacity))
     big = int(counts.max()) + 1
     keys = found.length * big + found.first_rank
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, rank = (batch.column(c).to_numpy() for c in ("length", "rank"))
-            at = np.searchsorted(keys, length * big + rank, "right") - 1
-            run_at, place = np.divmod(rank - found.first_rank[at], found.copies[at])
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in names), pa.array(found.sequence[at] + run_at), pa.array(found.offset[at] + place * length)],
-                names=[*names, "sequence_id", "offset"])
+    @F.arrow_udf("struct<sequence_id: long, offset: long>")
+    def place(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
+        length, rank = lengths.to_numpy(), ranks.to_numpy()
+        at = np.searchsorted(keys, length * big + rank, "right") - 1
+        run_at, nth = np.divmod(rank - found.first_rank[at], found.copies[at])
+        return pa.StructArray.from_arrays([pa.array(found.sequence[at] + run_at), pa.array(found.offset[at] + nth * length)],
+                                          names=["sequence_id", "offset"])
 
-    return _ranked(pieces).select(*names, "rank").mapInArrow(
-        run, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    names = ["doc_id", "piece", "start", "length", "ids"]
+    return _ranked(pieces).select(*names, place("length", "rank").alias("place")).select(*names, "place.*")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFrame:
     """Tokenize `docs` and place every piece: see `token_pieces` and `pack`."""
     return pack(token_pieces(docs, tokenizer_file, capacity), capacity)
+
+
+def sequences(packed: DataFrame) -> DataFrame:
+    """The sequences that `pack` planned, one row each: sequence_id, ids as an array, and
+    pieces, which tells where each document's tokens stand in them."""
+    @F.arrow_udf("array<int>")
+    def joined(ids: pa.Array) -> pa.Array:
+        return pa.array([np.frombuffer(b"".join(own.as_py()), "<i4") for own in ids], pa.list_(pa.int32()))
+
+    place = ["offset", "length", "doc_id", "piece", "start"]
+    inside = F.array_sort(F.collect_list(F.struct(*place, "ids")))         # no two share an offset
+    return packed.groupBy("sequence_id").agg(inside.alias("inside")).select(
+        "sequence_id", joined("inside.ids").alias("ids"),
+        F.transform("inside", lambda x: F.struct(*[x[c].alias(c) for c in place])).alias("pieces"))
