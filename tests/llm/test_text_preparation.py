@@ -200,6 +200,16 @@ def test_secrets_are_found_and_masked(spark, empty):
     assert secrets.find_secrets(empty).count() == 0
 
 
+def test_named_values_of_any_length_and_signs_are_masked(spark):
+    # The passwords and keys below are made up for this test.
+    texts = {'password = "Summer2024!" # db': 'password = "<secret>" # db', "login with password: hunter2, then": "login with password: <secret>, then",
+             '{"client_secret": "a.b-c.d9"}': '{"client_secret": "<secret>"}', "passphrase = 'correct horse battery staple'": "passphrase = '<secret>'",
+             "https://host.example/?token=x7!kQ.93z&page=2": "https://host.example/?token=<secret>&page=2"}
+    texts |= {t: t for t in ("author: Jane Miller", "password: required for all", "token = get_token()", "the client: we went")}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.masked for r in docs.withColumn("masked", secrets.masked(F.col("text"))).collect()} == texts
+
+
 def test_classifier_on_held_out_documents(spark):
     # Good and poor texts are made up from different habits of writing.
     rng = random.Random(6)

@@ -18,6 +18,14 @@ SECRET_PLACES = ['{name} = "{x}"', "{name}: {x}", "{name}={x}", "export {name}={
 OTHER_PLACES = ["commit {x}", "sha256: {x}", "checksum = {x}", "md5 {x}", "order {x} was shipped", "see {x} for more",
                 "call {x} today", "file {x} was read", "id {x}", "https://host.example/{x}", "/var/lib/{x}", "{x}"]
 
+#: Where passwords stand, and what else stands after such names.
+PASSWORD_PLACES = ['{name} = "{x}"', "{name}='{x}'", '"{name}": "{x}"', "{name}={x}", "{name}: {x}", "{name} = {x}", "https://host.example/?{name}={x}&page=2"]
+NAMED_PLACES = ["{name}: {x}", "{name} = {x}", "{name}={x}", "{name}: {x} and more", "the {name}: {x}"]
+PLAIN_NAMES = ["author", "access", "client", "private", "authors", "authority", "client name", "token", "password", "secret"]
+PLAIN_VALUES = ["None", "null", "true", "false", "required", "string", "str", "optional", "public", "the", "a", "it", "see", "we", "not", "limited",
+                "your_password", "my_token", "<password>", "${TOKEN}", "{{ secret }}", "$PASSWORD", "getpass()", "os.environ[", "config.token",
+                "settings.secret", "self.password", "read_token(", "0", "1", "12", "2024", "****", "...", "-"]
+
 
 def example_findings(n: int = 4000, seed: int = 11) -> list[tuple[str, int, int, bool]]:
     """(text, start, end, is_secret) for `n` made-up candidates, half of them secrets."""
@@ -29,6 +37,17 @@ def example_findings(n: int = 4000, seed: int = 11) -> list[tuple[str, int, int,
                             lambda: pick(ALNUM + "+/", 43) + "=", lambda: rng.choice(["key-", "pk_", "tok_"]) + pick(ALNUM, 32)])()
         return value if any(c.isdigit() for c in value) else value + "7"
 
+    def syllables() -> str:
+        return "".join(rng.choice("bcdfghklmnprstvw") + rng.choice("aeiou") for _ in range(rng.randint(2, 4))) + rng.choice(["", "n", "r", "s"])
+
+    def password() -> str:
+        word = rng.choice([syllables, lambda: rng.choice(WORDS)])
+        return rng.choice([
+            lambda: word().capitalize() + str(rng.randint(1, 2030)) + rng.choice(["", *"!?#$%&*."]), lambda: word() + str(rng.randint(1, 9999)),
+            lambda: pick(ALNUM + "!#$%*+-.:?@^_~", rng.randint(6, 24)) + rng.choice(ALNUM), lambda: pick(ALNUM, rng.randint(6, 15)),
+            lambda: rng.choice("-_.!").join(word().capitalize() for _ in range(rng.randint(2, 4))),
+            lambda: word().replace("a", "@").replace("o", "0").replace("e", "3").capitalize() + rng.choice("!#$1")])()
+
     def other() -> str:
         return rng.choice([
             lambda: pick(string.digits, rng.randint(16, 20)), lambda: pick(HEX, rng.choice([32, 40, 64])),
@@ -42,10 +61,16 @@ def example_findings(n: int = 4000, seed: int = 11) -> list[tuple[str, int, int,
     for i in range(n):
         value = secret() if i % 2 else other()
         place = rng.choice(SECRET_PLACES if i % 2 else OTHER_PLACES).replace("{name}", rng.choice(NAMES))
+        if i % 4 == 1:
+            value, place = password(), rng.choice(PASSWORD_PLACES).replace("{name}", rng.choice([*NAMES, "password", "passwd", "db_password", "pwd"]))
+            if "?" in place:
+                value = value.replace("&", "").replace("#", "")
+        elif i % 4 == 2:
+            value = rng.choice([lambda: rng.choice(PLAIN_VALUES), lambda: rng.choice(WORDS), syllables, lambda: syllables().capitalize()])()
+            place = rng.choice(NAMED_PLACES).replace("{name}", rng.choice([*NAMES, *PLAIN_NAMES]))
         before = " ".join(rng.choices(WORDS, k=rng.randint(0, 4)))
-        text = f"{before} {place.replace('{x}', value)} {rng.choice(WORDS)}"
+        text, start = f"{before} {place.replace('{x}', value)} {rng.choice(WORDS)}", len(before) + 1 + place.index("{x}")
         if rng.random() < 0.15:
             text, value = text.upper(), value.upper()
-        start = text.index(value)
         out.append((text, start, start + len(value), bool(i % 2)))
     return out

@@ -17,7 +17,15 @@ from wordtide.llm.storage import whole_text
 
 #: A run of 16 or more characters that keys are written with, one of them a digit.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{16,}")
-KEY_WORDS = re.compile(r"token|secret|passw|api.?key|auth|bearer|private|credential|access|client", re.I)
+KEY_WORDS = re.compile(r"token|secret|passw|passphrase|pwd|api.?key|auth|bearer|private|credential|access|client", re.I)
+#: A name with a key word, = or : after it, and the value: in quotes, or up to white space.
+#: The value is only looked at, so that names inside it are found too.
+KEYED = re.compile(rf"""(?:{KEY_WORDS.pattern})[\w.-]*+["'`\]]*+(?:\s*+:\s*+\w++\s*+=|\s*+[=:]++>?)\s*+(?:(?:bearer|basic)\s++)?"""
+                   r"""(?="((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|["'`]?(\S+))""", re.I)
+AFTER_VALUE = "\"'`,;.)]}>"                   # signs that end a value without quotes, not part of it
+IN_ADDRESS = re.compile(r"[?&][\w.-]*$")     # before a key word: its value ends at the next & or #
+PASSWORD = re.compile(r"(?:passw|passphrase|pwd)[\w.-]*[\"'`\]]*\s*[=:]", re.I)
+EXPRESSION = re.compile(r"^[$<{%(\[]|^[A-Za-z_][\w.]*[(\[]|^[a-z_]+(?:\.[a-z_]+)+$|^(?:your|my|the)[_-]", re.I)
 PLAIN_WORDS = re.compile(r"commit|sha|md5|hash|checksum|digest|order|file|call|http|uuid|\bid\b", re.I)
 DICTIONARY = re.compile("|".join(sorted([*WORDS, "data", "test", "name", "value", "file", "page", "example"], key=len, reverse=True)), re.I)
 NEAR = 40                                    # characters looked at before a candidate
@@ -25,7 +33,18 @@ MASK = "<secret>"
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    return [m.span() for m in CANDIDATE.finditer(text) if not m.group().isalpha() and re.search(r"\d", m.group())]
+    """Spans that may be secrets, by start: long runs with a digit, and every value named by a key word. They may overlap."""
+    found = {m.span() for m in CANDIDATE.finditer(text) if re.search(r"\d", m.group())}
+    for m in KEYED.finditer(text):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 3:                 # without quotes
+            value = m.group(3)
+            if IN_ADDRESS.search(text, max(0, m.start() - NEAR), m.start()):
+                value = re.split("[&#]", value, maxsplit=1)[0]
+            end = start + len(value.rstrip(AFTER_VALUE))
+        if start < end:
+            found.add((start, end))
+    return sorted(found)
 
 
 def features(text: str, start: int, end: int) -> list[float]:
@@ -34,14 +53,15 @@ def features(text: str, start: int, end: int) -> list[float]:
     size = len(value)
     kinds = [0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3 for c in value]
     shares = [kinds.count(k) / size for k in range(4)]
-    pairs = len(set(zip(value, value[1:]))) / (size - 1)
-    changes = sum(a != b for a, b in zip(kinds, kinds[1:])) / (size - 1)
+    pairs = len(set(zip(value, value[1:]))) / max(1, size - 1)
+    changes = sum(a != b for a, b in zip(kinds, kinds[1:])) / max(1, size - 1)
     hexadecimal = not re.search(r"[^0-9a-fA-F]", value)
     covered = sum(len(m) for m in DICTIONARY.findall(value)) / size
     path = value.count("/") + (before[-1:] in ("/", ".", "\\")) + ("://" in before[-30:])
     return [min(size, 200), *shares, len(set(value)) / size, pairs, changes, hexadecimal, covered, path,
             bool(KEY_WORDS.search(before)), bool(PLAIN_WORDS.search(before)),
-            bool(re.search(r"[=:]\s*[\"']?$", before)), bool(re.search(r"[\"']$", before))]
+            bool(re.search(r"[=:]\s*[\"']?$", before)), bool(re.search(r"[\"']$", before)), bool(re.search(r"=\s*[\"']?$", before)),
+            bool(PASSWORD.search(before)), bool(EXPRESSION.search(value)), value.count(" ")]
 
 
 def train(findings: Iterable[tuple[str, int, int, bool]]) -> Forest:
@@ -61,7 +81,13 @@ def scan(text: str, forest: Forest, threshold: float = 0.5) -> tuple[int, list[t
     if not found:
         return 0, []
     score = chances(forest, np.array([features(text, *span) for span in found], float))
-    return len(found), [span for span, s in zip(found, score) if s >= threshold]
+    secrets: list[tuple[int, int]] = []
+    for (start, end), s in zip(found, score):
+        if s >= threshold:
+            if secrets and start < secrets[-1][1]:           # they overlap: one secret
+                start, end = secrets[-1][0], max(end, secrets.pop()[1])
+            secrets.append((start, end))
+    return len(found), secrets
 
 
 def find_secrets(docs: DataFrame, forest: Forest | None = None, threshold: float = 0.5) -> DataFrame:
