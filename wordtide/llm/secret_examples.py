@@ -43,7 +43,7 @@ def example_findings(n: int = 4000, seed: int = 11) -> list[tuple[str, int, int,
     def password() -> str:
         word = rng.choice([syllables, lambda: rng.choice(WORDS)])
         return rng.choice([
-            lambda: word().capitalize() + str(rng.randint(1, 2030)) + rng.choice(["", *"!?#$%&*."]), lambda: word() + str(rng.randint(1, 9999)),
+            lambda: word().capitalize() + str(rng.randint(1, 2030)) + rng.choice(["", *"!?#$%&*."]), lambda: word() + pick(string.digits, rng.randint(1, 4)),
             lambda: pick(ALNUM + "!#$%*+-.:?@^_~", rng.randint(6, 24)) + rng.choice(ALNUM), lambda: pick(ALNUM, rng.randint(6, 15)),
             lambda: rng.choice("-_.!").join(word().capitalize() for _ in range(rng.randint(2, 4))),
             lambda: word().replace("a", "@").replace("o", "0").replace("e", "3").capitalize() + rng.choice("!#$1")])()
@@ -63,6 +63,8 @@ def example_findings(n: int = 4000, seed: int = 11) -> list[tuple[str, int, int,
         place = rng.choice(SECRET_PLACES if i % 2 else OTHER_PLACES).replace("{name}", rng.choice(NAMES))
         if i % 4 == 1:
             value, place = password(), rng.choice(PASSWORD_PLACES).replace("{name}", rng.choice([*NAMES, "password", "passwd", "db_password", "pwd"]))
+            if place[-1] in "\"'" and rng.random() < 0.2:            # in quotes, letters alone can be a password
+                value = syllables()
             if "?" in place:
                 value = value.replace("&", "").replace("#", "")
         elif i % 4 == 2:

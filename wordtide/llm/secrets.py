@@ -15,9 +15,9 @@ from wordtide.llm.forest import Forest, chances, train_forest
 from wordtide.llm.secret_examples import WORDS, example_findings
 from wordtide.llm.storage import whole_text
 
-#: A run of 16 or more characters that keys are written with, one of them a digit.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{16,}")
-KEY_WORDS = re.compile(r"token|secret|passw|passphrase|pwd|api.?key|auth|bearer|private|credential|access|client", re.I)
+#: A run of 16 or more characters that keys are written with; it starts after the = that follows a name.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/=_-])(?:[A-Za-z0-9+/_-]*+=(?=[A-Za-z0-9+/_-]))?+([A-Za-z0-9+/=_-]{16,})")
+KEY_WORDS = re.compile(r"token|secret|passw|passphrase|pwd|api.?key|auth(?!ors?\b)|bearer|private|credential|access|client", re.I)
 #: A name with a key word, = or : after it, and the value: in quotes, or up to white space.
 #: The value is only looked at, so that names inside it are found too.
 KEYED = re.compile(rf"""(?:{KEY_WORDS.pattern})[\w.-]*+["'`\]]*+(?:\s*+:\s*+\w++\s*+=|\s*+[=:]++>?)\s*+(?:(?:bearer|basic)\s++)?"""
@@ -34,7 +34,7 @@ MASK = "<secret>"
 
 def candidates(text: str) -> list[tuple[int, int]]:
     """Spans that may be secrets, by start: long runs with a digit, and every value named by a key word. They may overlap."""
-    found = {m.span() for m in CANDIDATE.finditer(text) if re.search(r"\d", m.group())}
+    found = {m.span(1) for m in CANDIDATE.finditer(text) if re.search(r"\d", m.group(1))}
     for m in KEYED.finditer(text):
         start, end = m.span(m.lastindex)
         if m.lastindex == 3:                 # without quotes
@@ -65,9 +65,11 @@ def features(text: str, start: int, end: int) -> list[float]:
 
 
 def train(findings: Iterable[tuple[str, int, int, bool]]) -> Forest:
-    """A forest from labelled findings (text, start, end, is_secret)."""
-    findings = list(findings)
-    return train_forest(np.array([features(*f[:3]) for f in findings], float), np.array([f[3] for f in findings]))
+    """A forest from labelled findings (text, start, end, is_secret). It learns from
+    the candidates that cover them, which are the spans that a scan judges."""
+    rows = [(features(text, *span), is_secret) for text, start, end, is_secret in findings
+            for span in candidates(text) if span[0] < end and start < span[1]]
+    return train_forest(np.array([row for row, _ in rows], float), np.array([is_secret for _, is_secret in rows]))
 
 
 @lru_cache(maxsize=1)
