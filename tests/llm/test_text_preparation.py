@@ -147,6 +147,23 @@ def test_repeated_line_chunks(spark, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_every_repeated_run_of_lines_is_removed(spark):
+    rng = random.Random(8)
+    texts = ["\n".join(rng.choice(["", " ", *(f"line {k}" for k in range(25))]) for _ in range(rng.randint(1, 12))) for _ in range(60)]
+    texts += ["two lines\nof a short text", "two lines\nof a short text", "same\nsame\nsame", "same2\n" * 5]
+    first, expected = {}, {}
+    for i, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for n, pair in enumerate(zip(lines, lines[1:])):
+            doc, line = first.setdefault(pair, (i, n))
+            if "".join(pair).strip() and (doc < i or line + 1 < n):
+                gone |= {n, n + 1}
+        expected[i] = len(lines), len(gone), "\n".join(x for n, x in enumerate(lines) if n not in gone)
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_lines, r.n_removed, r.kept_text) for r in got} == expected
+    assert expected[61] == (2, 2, "")
+
+
 def test_packing_places_every_token_once(docs, rows, empty):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

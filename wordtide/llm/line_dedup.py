@@ -1,8 +1,7 @@
 """Removing runs of lines that the corpus has elsewhere.
 
-Lines are grouped into chunks whose borders depend on a rolling hash over the
-last lines, so an inserted line moves only the borders near it. Chunks of several
-lines that occur again are removed, all but the first.
+Every two neighbouring lines are compared with the rest of the corpus. A longer run
+that occurs again consists of such pairs, so it is found whole, wherever it starts.
 """
 
 from __future__ import annotations
@@ -17,39 +16,45 @@ from pyspark.sql import functions as F
 
 from wordtide.llm.storage import saved, text_key, whole_text
 
-ROLL = 2                                     # lines that decide on a border after them
 LAST = 2**63 - 1                             # stands for a null doc_id: after all others
 
 
-def borders(lines: list[bytes], mean_lines: int) -> list[int]:
-    """Where chunks end: after a line when the rolling hash over it and the line
-    before says so, and at the end of the text."""
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, lines), np.uint64, len(lines))
-    rolled = hashes.copy()
-    for back in range(1, ROLL):
-        rolled[back:] += hashes[:-back] * np.uint64(0x9E3779B97F4A7C15)
-    ends = np.flatnonzero((rolled >> np.uint64(20)) % np.uint64(mean_lines) == 0) + 1
-    return [*ends[ends < len(lines)].tolist(), len(lines)]
+def _pair_hashes(rows: DataFrame) -> DataFrame:
+    """id, text_key, first_line and hash for each two neighbouring lines that are not both blank."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, first, hashes = [np.empty(0, np.int64)], [np.empty(0, np.int32)], [np.empty(0, np.uint64)]
+            for i, text in enumerate(batch.column("text")):
+                lines = text.as_py().split(b"\n")
+                own = np.fromiter(map(xxhash.xxh64_intdigest, lines), np.uint64, len(lines))
+                filled = np.fromiter((not (x.isspace() or not x) for x in lines), bool, len(lines))
+                starts = np.flatnonzero(filled[:-1] | filled[1:])
+                at.append(np.full(len(starts), i))
+                first.append(starts.astype(np.int32))
+                hashes.append(own[starts] * np.uint64(0x9E3779B97F4A7C15) + own[starts + 1])
+            rows_at = pa.array(np.concatenate(at))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(rows_at), batch.column("text_key").take(rows_at), pa.array(np.concatenate(first)),
+                 pa.array(np.concatenate(hashes).view(np.int64))], names=["id", "text_key", "first_line", "hash"])
+
+    return rows.mapInArrow(run, "id long, text_key long, first_line int, hash long")
 
 
-def line_chunks(docs: DataFrame, mean_lines: int = 4) -> DataFrame:
-    """id, text_key, first_line, n_lines and chunk (its bytes) for each chunk of several lines."""
+def _pairs_at(rows: DataFrame) -> DataFrame:
+    """id, text_key, first_line and pair (its bytes) for the lines that `starts` names."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for i, text in enumerate(batch.column(2)):
-                lines, start = text.as_py().split(b"\n"), 0
-                for end in borders(lines, mean_lines):
-                    if end - start > 1:
-                        rows.append((i, start, end - start, b"\n".join(lines[start:end])))
-                    start = end
-            at, first, n, chunk = zip(*rows) if rows else ((),) * 4
+            found = []
+            for i, (text, starts) in enumerate(zip(batch.column("text"), batch.column("starts"))):
+                lines = text.as_py().split(b"\n")
+                found += [(i, n, b"\n".join(lines[n:n + 2])) for n in starts.as_py()]
+            at, first, pair = zip(*found) if found else ((),) * 3
             at = pa.array(at, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(at), batch.column(1).take(at), pa.array(first, pa.int32()), pa.array(n, pa.int32()),
-                 pa.array(chunk, pa.binary())], names=["id", "text_key", "first_line", "n_lines", "chunk"])
+                [batch.column("id").take(at), batch.column("text_key").take(at), pa.array(first, pa.int32()), pa.array(pair, pa.binary())],
+                names=["id", "text_key", "first_line", "pair"])
 
-    return _rows(docs).mapInArrow(run, "id long, text_key long, first_line int, n_lines int, chunk binary")
+    return rows.mapInArrow(run, "id long, text_key long, first_line int, pair binary")
 
 
 def _rows(docs: DataFrame) -> DataFrame:
@@ -57,35 +62,36 @@ def _rows(docs: DataFrame) -> DataFrame:
                        whole_text().cast("binary").alias("text"))
 
 
-def remove_repeated_lines(docs: DataFrame, mean_lines: int = 4) -> DataFrame:
-    """Remove every chunk of two or more lines that an earlier place has too.
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+    """Remove every run of two or more lines that an earlier place has too.
 
     Returns doc_id, n_lines, n_removed and kept_text for each row of `docs`. The
     earliest place is the one with the smallest doc_id, then the first line; a null
-    doc_id is the largest. Chunks are compared byte by byte. Null text is empty: one
-    empty line. Chunks of white space alone stay. Rows that repeat id and text share a result.
+    doc_id is the largest. A place that shares a line with the earliest one stays. Lines
+    are compared byte by byte. Null text is empty: one empty line. Runs of white space
+    alone stay. Rows that repeat id and text share a result.
     """
-    chunks = line_chunks(docs, mean_lines).where(F.trim(F.translate(F.col("chunk").cast("string"), "\n\t\r", "")) != "")
-    chunks = chunks.withColumn("hash", F.xxhash64("chunk"))
-    place = F.struct("id", "text_key", "first_line")
-    # Only chunks whose hash occurs in two places are moved and compared.
-    again = saved(chunks.groupBy("hash").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low <> high").select("hash"), "hashes")
-    repeated = saved(chunks.join(again, "hash", "left_semi"), "chunks")
-    firsts = saved(repeated.groupBy("hash", "chunk").agg(F.min(place).alias("first")), "firsts")
-    gone = (repeated.join(firsts, ["hash", "chunk"]).where(place != F.col("first"))
-            .groupBy("id", "text_key").agg(F.collect_set(F.struct("first_line", "n_lines")).alias("gone")))
+    rows = _rows(docs)
+    hashes = saved(_pair_hashes(rows), "hashes")
+    # Only pairs whose hash occurs in two places are read from the texts and compared.
+    again = saved(hashes.groupBy("hash").count().where("count > 1").select("hash"), "again")
+    starts = hashes.join(again, "hash", "left_semi").groupBy("id", "text_key").agg(F.collect_set("first_line").alias("starts"))
+    pairs = saved(_pairs_at(rows.join(starts, ["id", "text_key"]).select("id", "text_key", "text", "starts")), "pairs")
+    firsts = saved(pairs.groupBy("pair").agg(F.min(F.struct("id", "text_key", "first_line")).alias("first")), "firsts")
+    apart = (F.col("id") != F.col("first.id")) | (F.col("text_key") != F.col("first.text_key")) | (F.col("first_line") > F.col("first.first_line") + 1)
+    gone = pairs.join(firsts, "pair").where(apart).groupBy("id", "text_key").agg(F.collect_set("first_line").alias("gone"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, spans in zip(batch.column("text"), batch.column("gone")):
+            for text, starts in zip(batch.column("text"), batch.column("gone")):
                 lines = text.as_py().split(b"\n")
-                drop = {i for s in spans.as_py() or () for i in range(s["first_line"], s["first_line"] + s["n_lines"])}
+                drop = {i for n in starts.as_py() or () for i in (n, n + 1)}
                 out.append((len(lines), len(drop), b"\n".join([x for i, x in enumerate(lines) if i not in drop]) if drop else text.as_py()))
             n, removed, kept = zip(*out) if out else ((),) * 3
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary())],
                                              names=["id", "n_lines", "n_removed", "kept"])
 
-    return (_rows(docs).join(gone, ["id", "text_key"], "left")
+    return (rows.join(gone, ["id", "text_key"], "left")
             .mapInArrow(cut, "id long, n_lines long, n_removed long, kept binary")
             .select(F.when(F.col("id") < LAST, F.col("id")).alias("doc_id"), "n_lines", "n_removed", F.col("kept").cast("string").alias("kept_text")))
