@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.llm import (byte_bpe, exact_dedup, line_dedup, packing, quality_classifier, quality_rules, secrets,
-                          simhash, substring_dedup)
+from wordtide.llm import (byte_bpe, exact_dedup, line_dedup, packing, periodic_runs, quality_classifier, quality_rules,
+                          secrets, simhash, substring_dedup, toxicity)
 from wordtide.sources.tables import read_table
 
 #: How the byte-level vocabulary's texts are split before merging.
@@ -80,3 +80,25 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the runs of lines that an earlier place has."""
     found = line_dedup.remove_repeated_lines(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_lines", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labels table."""
+    docs = read_table(spark, tables_dir, "documents")
+    return toxicity.score(docs, toxicity.train(docs, read_table(spark, tables_dir, "labels")))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """For every document: how many periodic runs it has, the longest one (of equals the
+    first, then the shortest period), and digests of all runs and of the words left
+    when each run keeps only one period."""
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"))))
+    line = lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])
+    found = periodic_runs.find_runs(docs).withColumn("longest", longest)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"),
+        (-F.col("longest.less")).alias("length"), F.col("longest.period").alias("period"),
+        F.floor(-1000 * F.col("longest.less") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", lambda r: F.concat(line(r), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.col("text_sha256").alias("collapsed_sha256"))
