@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from wordtide.llm.storage import saved, whole_text
 
 FRAGMENT = pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("period", pa.int64())])
+BATCH = 500                                  # documents searched together
 
 
 def z_function(words: list[int], stop: int) -> list[int]:
@@ -86,19 +87,19 @@ def tiled_fragments(codes: np.ndarray, lengths: np.ndarray, least: int, times: i
 
 def _solved(docs: DataFrame, least: int, times: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t.as_py().split() for t in batch.column(1)]
-            lengths = np.array([len(t) for t in texts], np.int64)
-            codes, base = [np.empty(0, np.int64)], 0
-            for words in texts:                  # a word's number is the place where it first stands
+        for batch in (b.slice(at, BATCH) for b in batches for at in range(0, b.num_rows, BATCH)):
+            codes, lengths, joined, base = [np.empty(0, np.int64)], [], [], 0
+            for text in batch.column(1):
+                words = text.as_py().split()     # a word's number is the place where it first stands
                 codes.append(np.fromiter(map({}.setdefault, words, count(base)), np.int64, len(words)))
+                lengths.append(len(words))
+                joined.append(b" ".join(words))
                 base += len(words)
-            fragments: list[list[tuple[int, int, int]]] = [[] for _ in texts]
-            for document, *fragment in tiled_fragments(np.concatenate(codes), lengths, least, times):
+            fragments: list[list[tuple[int, int, int]]] = [[] for _ in joined]
+            for document, *fragment in tiled_fragments(np.concatenate(codes), np.array(lengths), least, times):
                 fragments[document].append(tuple(fragment))
-            joined = [b" ".join(words) for words in texts]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(lengths), pa.array([sha256(t).hexdigest() for t in joined]),
+                batch.column(0), pa.array(lengths, pa.int64()), pa.array([sha256(t).hexdigest() for t in joined]),
                 pa.array([t.decode() if f else None for t, f in zip(joined, fragments)], pa.string()),
                 pa.array([[dict(zip(("start", "stop", "period"), x)) for x in f] for f in fragments], pa.list_(FRAGMENT)),
             ], names=["doc_id", "n_words", "text_sha256", "text", "fragments"])
