@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import count_line, legacy_words, median_text, n_unique, utc_day, words
 from wordtide.operators import words as wordops
+from wordtide.plans import feed, quality
 
 # Three short messages, one per line, made up for the test.
 GOLDEN = [
@@ -80,6 +83,21 @@ def test_term_frequencies_laws(spark):
     assert bad.count() == 0
 
 
+def test_frequencies_within_rows_equal_the_grouped_ones(spark):
+    texts = [*GOLDEN, None, "", "a", "a a a b a", "é e é " * 500]
+    df = spark.createDataFrame(list(enumerate(texts)), "seq long, text string")
+    assert sorted(wordops.row_term_frequencies(df).collect()) == sorted(wordops.term_frequencies(df).collect())
+
+
+def test_no_job_on_the_feed_shuffles_message_text(spark, tables_dir):
+    for job in (feed.word_totals, feed.top_words, feed.sorted_vocabulary, feed.word_document_frequency,
+                feed.tokenize_messages, feed.message_term_frequencies, quality.word_count_deduped):
+        plan = job(spark, tables_dir)._jdf.queryExecution().explainString(
+            spark.sparkContext._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+        assert not any("text#" in columns or "_words#" in columns for columns in shuffled), job.__name__
+
+
 def test_count_line_layouts(spark):
     df = spark.createDataFrame([("is", 3), ("a" * 30, 12)], "word string, n long")
     plain = [r[0] for r in df.select(count_line("word", "n")).collect()]

@@ -39,3 +39,27 @@ def dense_positions(df: DataFrame, order: Sequence[str | Column], pos_col: str =
     return (ranked.join(F.broadcast(offsets.select("_part", "_off", "_mid0")), "_part")
                   .withColumn(pos_col, (F.col("_off") + F.col("_mid") - F.col("_mid0")).cast("long"))
                   .drop("_part", "_mid", "_off", "_mid0"))
+
+
+def running_value(df: DataFrame, value: str, order: Sequence[str], by: Sequence[str] = (), name: str = "running",
+                  highest: bool = False) -> DataFrame:
+    """`df` plus `name`: the sum (or with `highest` the maximum) of `value` over all rows of
+    the same `by` group up to this one in `order`, however large a group is.
+
+    Rows are range-partitioned by group and order. Each partition adds up its own rows, and
+    starts from what the earlier partitions of its group came to.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    merge, combine = (F.max, F.greatest) if highest else (F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+    ranked = df.repartitionByRange(*by, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    earlier = Window.partitionBy(*(by or [F.lit(0)])).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ranked.groupBy(*by, "_part").agg(merge(value).alias("_own"), F.count("*").alias("_rows"))
+               .select(*[F.col(c).alias(f"_by_{c}") for c in by], F.col("_part").alias("_to"), merge("_own").over(earlier).alias("_carried"),
+                       F.count("*").over(earlier).alias("_parts")).where("_parts > 0").drop("_parts"))
+    same = F.col("_part") == F.col("_to")
+    for c in by:
+        same &= F.col(c).eqNullSafe(F.col(f"_by_{c}"))
+    within = Window.partitionBy(*by, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # At most one row for each partition: only a group that continues from an earlier one is carried.
+    return (ranked.withColumn("_within", merge(value).over(within)).join(F.broadcast(carried), same, "left")
+            .withColumn(name, combine(F.col("_carried"), F.col("_within"))).select(*df.columns, name))

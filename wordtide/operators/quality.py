@@ -38,11 +38,12 @@ def with_reasons(df: DataFrame, text: str = "text", id_col: str = "tweet_id", or
     """`df` plus `reasons`, the array of rules the row breaks (empty when valid).
 
     `redelivery` defaults to "a smaller `order` has the same id": the smallest
-    `order` per id is an aggregate joined back on the id, which adaptive
-    execution splits if one id is very frequent. A stream passes its own flag.
+    `order` of each id that has several is joined back on the id, a table short
+    enough to broadcast unless much was delivered again. A stream passes its own flag.
     """
     if redelivery is None:
-        first = df.groupBy(id_col).agg(F.min(order).alias("_first_seq"))
+        first = (df.groupBy(id_col).agg(F.min(order).alias("_first_seq"), F.max(order).alias("_last_seq"))
+                 .where("_first_seq < _last_seq").drop("_last_seq"))
         df = df.join(first, id_col, "left")
         redelivery = F.col("_first_seq") < F.col(order)
     t = F.col(text)

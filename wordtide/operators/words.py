@@ -8,9 +8,9 @@ counts cross the network.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import legacy_words, n_unique, words
@@ -55,6 +55,29 @@ def term_frequencies(df: DataFrame, id_col: str = "seq", text: str = "text") ->
               .groupBy(id_col, "word").agg(F.count(F.lit(1)).alias("tf")))
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with `value` computed once, even where `use` refers to it inside a lambda."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def row_term_frequencies(df: DataFrame, id_col: str = "seq", text: str = "text") -> DataFrame:
+    """`term_frequencies` of a table whose ids are unique, without a shuffle.
+
+    Each row's words are sorted, so that equal ones stand together and the distance
+    between the starts of two different words is the number of times the first occurs.
+    """
+    def starts(own: Column) -> Column:
+        places = F.when(F.size(own) > 0, F.sequence(F.lit(0), F.size(own) - 1))
+        return F.filter(places, lambda at: (at == 0) | (F.get(own, at) != F.get(own, at - 1)))
+
+    def counted(own: Column, first: Column) -> Column:
+        return F.transform(first, lambda at, nth: F.struct(
+            F.get(own, at).alias("word"), (F.coalesce(F.get(first, nth + 1), F.size(own)) - at).cast("long").alias("tf")))
+
+    each = _bound(F.array_sort(words(text)), lambda own: _bound(starts(own), lambda first: counted(own, first)))
+    return df.select(id_col, F.inline(each))
+
+
 def word_count(df: DataFrame, text: str = "text", by: Sequence[str] = (), legacy: bool = False) -> DataFrame:
     """Total occurrences `n` of each word, optionally within groups `by`.
 
@@ -65,9 +88,13 @@ def word_count(df: DataFrame, text: str = "text", by: Sequence[str] = (), legacy
               .groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n")))
 
 
-def document_frequency(df: DataFrame, id_col: str = "seq", text: str = "text") -> DataFrame:
-    """Per word: `n_tweets`, rows containing it at least once, and `n`, its total."""
-    return (term_frequencies(df, id_col, text)
+def document_frequency(df: DataFrame, id_col: str = "seq", text: str = "text", unique_rows: bool = False) -> DataFrame:
+    """Per word: `n_tweets`, rows containing it at least once, and `n`, its total.
+
+    With `unique_rows` no two rows share an id, and only per-task counts of words are shuffled.
+    """
+    frequencies = row_term_frequencies if unique_rows else term_frequencies
+    return (frequencies(df, id_col, text)
             .groupBy("word").agg(F.count(F.lit(1)).alias("n_tweets"), F.sum("tf").alias("n")))
 
 

@@ -253,3 +253,9 @@ reach AS (SELECT a AS tag, a AS other FROM l UNION SELECT reach.tag, l.b FROM re
 SELECT tag, min(other) AS community, (SELECT n.n FROM n WHERE n.word = tag) AS n_tweets,
        (SELECT count(*) FROM l WHERE l.a = tag) AS n_links
 FROM reach GROUP BY tag"""
+
+ROLLING_MEDIANS_SQL = _FEED + """
+, p AS (SELECT seq, n_unique, received_at FROM u)
+SELECT seq, n_unique, median(n_unique) OVER (ORDER BY seq ROWS 999 PRECEDING) AS median_last_n, median_last_h
+FROM p JOIN (SELECT x.seq, median(y.n_unique) AS median_last_h FROM p x JOIN p y
+             ON y.seq <= x.seq AND y.received_at > x.received_at - INTERVAL 24 HOUR GROUP BY x.seq) USING (seq)"""

@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.text import count_line, n_unique, utc_day, words
 from wordtide.operators import medians, words as wordops
+from wordtide.operators.ordering import dense_positions
+from wordtide.operators.rolling_medians import rolling_median
 from wordtide.session import work_path
-from wordtide.sources.tables import arrivals, read_table
+from wordtide.sources.tables import arrivals, read_arrivals, read_table
 from wordtide.sources.text_files import read_ordered_lines, write_lines
 
 
 def feed_arrivals(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
     """Distinct arrivals of the feed, with `seq` and the given columns."""
-    wanted = ["seq"] + [c for c in cols if c != "seq"]
-    return arrivals(read_table(spark, tables_dir, "tweets").select(*wanted))
+    return read_arrivals(spark, tables_dir, "seq", *[c for c in cols if c != "seq"])
 
 
 def _unique_counts(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
@@ -58,7 +59,7 @@ def message_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arrival and distinct word: tf."""
-    return wordops.term_frequencies(feed_arrivals(spark, tables_dir, "text"))
+    return wordops.row_term_frequencies(feed_arrivals(spark, tables_dir, "text"))
 
 
 # --- corpus totals -----------------------------------------------------------
@@ -100,7 +101,7 @@ def daily_word_totals(spark: SparkSession, tables_dir: str, out_path: str | None
 
 def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per word: arrivals containing it (n_tweets) and total occurrences (n)."""
-    return wordops.document_frequency(feed_arrivals(spark, tables_dir, "text"))
+    return wordops.document_frequency(feed_arrivals(spark, tables_dir, "text"), unique_rows=True)
 
 
 def sorted_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,6 +256,17 @@ def _blocked_median(narrow: DataFrame, blocks: int | None, keys: list[str]) -> D
         source.unpersist()
 
 
+def rolling_median_unique_words(spark: SparkSession, tables_dir: str, last: int = 1000, hours: float = 24) -> DataFrame:
+    """After each arrival: its n_unique, and the median of n_unique over the latest `last`
+    arrivals (median_last_n) and over those received within the latest `hours` (median_last_h)."""
+    counts = _unique_counts(spark, tables_dir, "received_at").withColumn("received", F.unix_micros("received_at")).drop("received_at")
+    placed = dense_positions(counts, ["seq"], "place")
+    by_count = rolling_median(placed, "n_unique", "seq", "place", last, median_col="median_last_n")
+    by_time = rolling_median(placed, "n_unique", "seq", "received", int(hours * 3_600_000_000), median_col="median_last_h")
+    return (placed.select("seq", "n_unique").join(by_count, "seq").join(by_time, "seq")
+            .select("seq", "n_unique", "median_last_n", "median_last_h"))
+
+
 def running_median_unique_words_by(spark: SparkSession, tables_dir: str, key: str,
                                    key_expr=None, blocks: int | None = None) -> DataFrame:
     """Running median of distinct words per message within groups of `key`.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.text import utc_day
 from wordtide.operators import medians, quality, words as wordops
 from wordtide.session import work_path
-from wordtide.sources.tables import arrivals, read_table
+from wordtide.sources.tables import read_arrivals, read_table
 
 TWEET_COLUMNS = ["seq", "tweet_id", "user_id", "created_at", "received_at", "lang", "text"]
 
@@ -25,8 +25,7 @@ def dedupe_tweets(spark: SparkSession, tables_dir: str, out_path: str | None = N
 
 
 def _first_arrivals(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
-    wanted = ["seq", "tweet_id"] + [c for c in cols if c not in ("seq", "tweet_id")]
-    return quality.first_deliveries(read_table(spark, tables_dir, "tweets").select(*wanted))
+    return read_arrivals(spark, tables_dir, "seq", "tweet_id", *cols, once_per="tweet_id")
 
 
 def word_count_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +50,7 @@ def validate_tweets(spark: SparkSession, tables_dir: str, clean_path: str | None
     reasons to a quarantine table; each arrival lands in exactly one. Returns
     one row per failing arrival and reason: seq, tweet_id, reason.
     """
-    feed = arrivals(read_table(spark, tables_dir, "tweets").select(*TWEET_COLUMNS))
+    feed = read_arrivals(spark, tables_dir, *TWEET_COLUMNS)
     checked = quality.with_reasons(feed).persist()
     clean = clean_path or work_path(spark, "tweets-clean")
     quarantine = quarantine_path or work_path(spark, "tweets-quarantine")
@@ -65,7 +64,7 @@ def validate_tweets(spark: SparkSession, tables_dir: str, clean_path: str | None
 def conformance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and outcome (a reason, or ok): arrivals. An arrival with
     several reasons counts under each."""
-    feed = arrivals(read_table(spark, tables_dir, "tweets").select(*TWEET_COLUMNS))
+    feed = read_arrivals(spark, tables_dir, *TWEET_COLUMNS)
     checked = quality.with_reasons(feed).withColumn("day", utc_day("received_at"))
     outcomes = F.when(F.size("reasons") == 0, F.array(F.lit("ok"))).otherwise(F.col("reasons"))
     return (checked.select("day", F.explode(outcomes).alias("reason"))
