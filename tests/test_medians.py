@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wordtide.operators import medians
+from wordtide.operators.median_windows import running_median_windowed
 
 # values in order -> running medians
 VECTORS = [
@@ -178,3 +179,16 @@ def test_ranged_histogram_median_matches_percentile(spark):
     want = {r.key: (r.n, r.median)
             for r in medians.histogram_median(df, "value", "n", by=["key"], count_col="n").collect()}
     assert got == want
+
+
+def test_nan_and_null_count_nowhere_for_any_block_count(spark):
+    values = [3.0, float("nan"), 1.0, None, float("nan"), 8.0, 2.0, None, float("nan"), None]
+    df = spark.createDataFrame(list(enumerate(values)), "seq long, v double")
+    expected, seen = [], []
+    for v in values:
+        seen += [v] if v is not None and v == v else []
+        expected.append(statistics.median(seen))
+    for blocks in (1, 3, 10):
+        for method in (medians.running_median, running_median_windowed):
+            found = method(df, "v", "seq", blocks=blocks).orderBy("seq").collect()
+            assert [r.median for r in found] == expected, (method.__name__, blocks)

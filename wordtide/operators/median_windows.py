@@ -190,7 +190,7 @@ def running_median_windowed(df: DataFrame, value: str, order: str, by: Sequence[
         blocked = (source.repartitionByRange(blocks, *keys, order)
                          .withColumn("_block", F.spark_partition_id())
                          .withColumn("_kl", _key_label(keys))
-                         .withColumn("_v", F.col(value).cast("double"))
+                         .withColumn("_v", F.when(~F.isnan(value), F.col(value)).cast("double"))
                          .checkpoint(eager=True))
     finally:
         source.unpersist()

@@ -216,9 +216,11 @@ def running_median(df: DataFrame, value: str, order: str | Sequence[str], by: Se
         finally:
             source.unpersist()
 
-    hist = (blocked.where(F.col(value).isNotNull())
-                   .groupBy(*keys, "_block", F.col(value).cast("double").alias("_v"))
-                   .agg(F.count(F.lit(1)).alias("_c")))
+    # NaN is no value, like null. Rows without a value count nothing here, but a
+    # block that has only such rows still needs the values before it.
+    number = F.col(value).cast("double")
+    hist = (blocked.select(*keys, "_block", F.when(~F.isnan(number), number).alias("_v"))
+                   .groupBy(*keys, "_block", "_v").agg(F.count("_v").alias("_c")))
     if prior is not None:
         # A prior histogram sits in block -1, before every real block.
         hist = hist.unionByName(
@@ -232,10 +234,10 @@ def running_median(df: DataFrame, value: str, order: str | Sequence[str], by: Se
     per_value = (hist.groupBy(*keys, "_v")
                      .agg(F.min("_block").alias("_b0"), F.max("_block").alias("_bmax")))
     key_w = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    per_value = per_value.withColumn("_b1", F.max("_bmax").over(key_w)).where(F.col("_b0") < F.col("_b1"))
+    per_value = per_value.withColumn("_b1", F.max("_bmax").over(key_w)).where("_v is not null and _b0 < _b1")
     carried = per_value.select(*keys, "_v", F.explode(F.sequence(F.col("_b0") + 1, F.col("_b1"))).alias("_block"),
                                F.lit(0).cast("long").alias("_c"))
-    grid = (hist.unionByName(carried)
+    grid = (hist.where("_v is not null").unionByName(carried)
                 .groupBy(*keys, "_v", "_block").agg(F.sum("_c").alias("_c")))
     prefix_w = (Window.partitionBy(*keys, "_v").orderBy("_block")
                 .rowsBetween(Window.unboundedPreceding, -1))

@@ -259,3 +259,20 @@ ROLLING_MEDIANS_SQL = _FEED + """
 SELECT seq, n_unique, median(n_unique) OVER (ORDER BY seq ROWS 999 PRECEDING) AS median_last_n, median_last_h
 FROM p JOIN (SELECT x.seq, median(y.n_unique) AS median_last_h FROM p x JOIN p y
              ON y.seq <= x.seq AND y.received_at > x.received_at - INTERVAL 24 HOUR GROUP BY x.seq) USING (seq)"""
+
+INGESTED_FILES_SQL = r"""
+WITH l AS (SELECT DISTINCT file_path, line_no, regexp_extract_all(line, '[^ \t\n\x0B\f\r]+') AS w, line FROM drop_lines),
+f AS (SELECT file_path, list(line ORDER BY line_no) AS lines, count(*) AS n_lines, CAST(sum(len(w)) AS BIGINT) AS n_tokens
+      FROM l GROUP BY file_path),
+c AS (SELECT file_path, n_lines, n_tokens, row_number() OVER (PARTITION BY lines ORDER BY file_path) > 1 AS is_copy FROM f),
+o AS (SELECT l.* FROM l JOIN c USING (file_path) WHERE NOT is_copy),
+n AS (SELECT file_path, count(*) AS n_new FROM (SELECT word, min(file_path) AS file_path
+      FROM (SELECT file_path, unnest(w) AS word FROM o) WHERE word NOT IN (SELECT word FROM word_totals) GROUP BY word) GROUP BY file_path),
+h AS (SELECT '' AS file_path, n_unique, n_tweets AS n FROM unique_count_history
+      UNION ALL SELECT file_path, len(list_distinct(w)), 1 FROM o),
+k AS (SELECT c.file_path, n_unique, sum(n) AS n FROM c JOIN h ON h.file_path <= c.file_path GROUP BY ALL),
+r AS (SELECT *, sum(n) OVER (PARTITION BY file_path ORDER BY n_unique) AS up_to, sum(n) OVER (PARTITION BY file_path) AS total FROM k),
+m AS (SELECT file_path, CAST(max(total) AS BIGINT) AS n_messages, (min(n_unique) FILTER (up_to >= (total + 1) // 2)
+             + min(n_unique) FILTER (up_to >= total // 2 + 1)) / 2.0 AS median FROM r GROUP BY file_path)
+SELECT file_path, is_copy, n_lines, n_tokens, coalesce(n_new, 0) AS n_new, n_messages, median
+FROM c LEFT JOIN n USING (file_path) JOIN m USING (file_path)"""
