@@ -8,7 +8,7 @@ value counts of all events before it and keeps a tree of counts that rows enter
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -24,8 +24,13 @@ BEFORE, ARRIVAL, AFTER = 0, 1, 2             # order of the events that share a
 FIRST = -2**63                               # departures come before any arrival at the same place
 
 
-def _walk(values: np.ndarray, changes: np.ndarray, asked: np.ndarray, universe: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The median after each event that asks for it, by a Fenwick tree over the distinct values."""
+def values_at_ranks(values: np.ndarray, changes: np.ndarray, asked: np.ndarray, universe: np.ndarray, counts: np.ndarray,
+                    ranks: Callable[[int], Sequence[int]]) -> np.ndarray:
+    """After each event that asks for them, the values at `ranks` of the number of values there
+    are (NaN without any), by a Fenwick tree over the distinct values `universe`.
+
+    Each event adds `changes` copies of its value; `counts` copies were there before. NaN is no value.
+    """
     size = len(universe)
     tree = [0, *counts.tolist()]
     for i in range(1, size + 1):
@@ -42,7 +47,7 @@ def _walk(values: np.ndarray, changes: np.ndarray, asked: np.ndarray, universe:
             step >>= 1
         return known[place]
 
-    out = np.full(len(values), np.nan)
+    out = np.full((len(values), len(ranks(1))), np.nan)
     places = np.searchsorted(universe, values) + 1
     for event, (place, change, ask, missing) in enumerate(zip(places.tolist(), changes.tolist(), asked.tolist(), np.isnan(values).tolist())):
         if not missing:
@@ -51,7 +56,7 @@ def _walk(values: np.ndarray, changes: np.ndarray, asked: np.ndarray, universe:
                 tree[place] += change
                 place += place & -place
         if ask and total:
-            out[event] = (at_rank((total + 1) // 2) + at_rank(total // 2 + 1)) / 2
+            out[event] = [at_rank(rank) for rank in ranks(total)]
     return out
 
 
@@ -66,8 +71,8 @@ def _block_medians(events: pd.DataFrame, earlier: pd.DataFrame) -> pd.DataFrame:
         start = np.zeros(len(universe), np.int64)
         np.add.at(start, np.searchsorted(universe, known), counts)
         asked = own["_kind"].to_numpy() == ARRIVAL
-        medians = _walk(values, own["_change"].to_numpy(np.int64), asked, universe, start)
-        out.append(pd.DataFrame({"_key": key, "_order": own["_order"].to_numpy()[asked], "_median": medians[asked]}))
+        middle = values_at_ranks(values, own["_change"].to_numpy(np.int64), asked, universe, start, lambda n: ((n + 1) // 2, n // 2 + 1))
+        out.append(pd.DataFrame({"_key": key, "_order": own["_order"].to_numpy()[asked], "_median": middle[asked].mean(axis=1)}))
     return pd.concat(out) if out else pd.DataFrame({"_key": [], "_order": [], "_median": []})
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wordtide.operators import medians, p2
 from wordtide.operators.median_windows import histogram_median_ranged, running_median_windowed
+from wordtide.operators.running_quantiles import running_quantiles
 from wordtide.sources.tables import arrivals, metric_points, read_table
 
 
@@ -41,12 +42,24 @@ def series_running_median(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("series", "seq", "value", "median")
 
 
+def delivery_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each arrival with a posting time: seq and its delivery lag in milliseconds."""
+    feed = arrivals(read_table(spark, tables_dir, "tweets").select("seq", "created_at", "received_at"))
+    lag = (F.unix_micros("received_at") - F.unix_micros("created_at")) / 1000.0
+    return feed.where("created_at is not null").select("seq", lag.alias("lag_ms"))
+
+
 def running_median_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After each arrival with a posting time, in seq order: its delivery lag in
     milliseconds and the exact median of all lags so far."""
-    feed = arrivals(read_table(spark, tables_dir, "tweets").select("seq", "created_at", "received_at"))
-    lag = (F.unix_micros("received_at") - F.unix_micros("created_at")) / 1000.0
-    return running_median_windowed(feed.where("created_at is not null").select("seq", lag.alias("lag_ms")), "lag_ms", "seq")
+    return running_median_windowed(delivery_lags(spark, tables_dir), "lag_ms", "seq")
+
+
+def running_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After each arrival with a posting time: its delivery lag in milliseconds, and the
+    estimated median, 95th and 99th percentile of all lags so far."""
+    lags = delivery_lags(spark, tables_dir)
+    return running_quantiles(lags, "lag_ms", "seq", {"p50": 0.5, "p95": 0.95, "p99": 0.99})
 
 
 def series_binned_running_median(spark: SparkSession, tables_dir: str, width: float = 1.0) -> DataFrame:
