@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,12 @@ from tokenizers import Tokenizer
 from wordtide.llm.storage import saved, whole_text, worker_state
 
 CACHED_WORDS = 600_000
-LETTERS_AND_STOP = re.compile(rb"([a-z]+)([^a-z0-9'\x00-\x20\x7f-\xff]*)")      # a run of ASCII signs may follow
+#: Words of Latin-1 letters, digits and ASCII signs but the apostrophe, and the parts that the tokenizer splits them into.
+SIMPLE_WORD = re.compile("[!-&(-~À-ÖØ-öø-ÿ]+")
+PART = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+#: Byte-level vocabularies write a byte that has no visible sign as a letter from U+0100 on.
+VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(b for b in range(0x100) if b not in VISIBLE)}
 ID_BYTES = 4
 SEPARATOR = bytes(ID_BYTES)                  # id 0 ends each document
 
@@ -37,16 +43,20 @@ def _tokenizer(path: str) -> Tokenizer:
 
 
 def _learn(tokenizer: Tokenizer, known: dict[bytes, bytes], words: list[bytes]) -> None:
-    """Add the ids of new lower-case words. Plain letters, which need no normalising or
-    splitting, go straight to the merges; signs after them are encoded on their own."""
+    """Add the ids of new lower-case words. Simple ones are cut into letters, digits and signs,
+    whose ids are known or come straight from the merges; the tokenizer does the others."""
     merge, hard = tokenizer.model.tokenize, []
     for word in words:
-        if simple := LETTERS_AND_STOP.fullmatch(word):
-            letters, stop = simple.groups()
-            ids = [t.id for t in merge(letters.decode())]
-            if stop and stop not in known:
-                known[stop] = np.array(tokenizer.encode(stop.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-            known[word] = array("I", ids).tobytes() + (known[stop] if stop else b"")
+        text = word.decode()
+        if SIMPLE_WORD.fullmatch(text):
+            ids = []
+            for part in PART.findall(text if text.isascii() else text.lower()):
+                key = part.encode()
+                if key not in known:
+                    letters = part if part.isascii() else key.decode("latin-1").translate(BYTE_LETTERS)
+                    known[key] = array("I", [t.id for t in merge(letters)]).tobytes()
+                ids.append(known[key])
+            known[word] = b"".join(ids)
         else:
             hard.append(word)
     for word, found in zip(hard, tokenizer.encode_batch_fast([w.decode() for w in hard], add_special_tokens=False)):
@@ -56,13 +66,15 @@ def _learn(tokenizer: Tokenizer, known: dict[bytes, bytes], words: list[bytes])
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFrame:
     """Each document's token ids and a closing 0, cut into pieces only where they exceed `capacity`.
 
-    Returns doc_id, piece (from 0), start, length and ids (little-endian 32-bit numbers).
-    Null text counts as empty and gives one piece of length 1. The tokenizer must
+    Returns doc_id, piece (from 0), start, length, ids (little-endian 32-bit numbers) and nth,
+    which numbers the pieces of each length that one task made. Null text counts as empty and
+    gives one piece of length 1. Strings of special tokens are ordinary text. The tokenizer must
     treat words apart (drop white space, as word-end BPE does), part letters from
     punctuation and ignore case: each different word is then encoded once and remembered.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known = worker_state(("words", tokenizer_file), lambda: (_tokenizer(tokenizer_file), {}))
+        made = [0] * (capacity + 1)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -70,92 +82,102 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) ->
                 parts = list(map(known.get, words))
                 if None in parts:
                     if len(known) > CACHED_WORDS:
-                        known.clear()
+                        for old in list(islice(known, CACHED_WORDS // 2)):
+                            del known[old]
                     _learn(tokenizer, known, [w for w in dict.fromkeys(words) if w not in known])
                     parts = [known[w] for w in words]
                 ids = b"".join(parts) + SEPARATOR
                 for n, at in enumerate(range(0, len(ids), capacity * ID_BYTES)):
                     own = ids[at:at + capacity * ID_BYTES]
-                    rows.append((doc_id, n, at // ID_BYTES, len(own) // ID_BYTES, own))
-            columns = list(zip(*rows)) or [()] * 5
+                    length = len(own) // ID_BYTES
+                    rows.append((doc_id, n, at // ID_BYTES, length, own, made[length]))
+                    made[length] += 1
+            columns = list(zip(*rows)) or [()] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [
-                pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()])], names=["doc_id", "piece", "start", "length", "ids"])
+                pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64()])],
+                names=["doc_id", "piece", "start", "length", "ids", "nth"])
 
     return (docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
-            .mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary"))
+            .mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary, nth long"))
 
 
-def _best_fill(prices: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Knapsack by dynamic programming: for every room up to the capacity, the
-    highest total price of lengths that fit in it, and one length to start with."""
-    lengths = np.flatnonzero(prices)
-    worth, first = np.zeros(capacity + 1), np.zeros(capacity + 1, int)
+def _best_fill(prices: np.ndarray, capacity: int) -> list[int]:
+    """Knapsack by dynamic programming: for every room up to the capacity, one length (the
+    longest, of equals) of the lengths with the highest total price that fit in it."""
+    lengths = np.flatnonzero(prices)[::-1].copy()
+    worth, first = np.zeros(capacity + 1), [0] * (capacity + 1)
     own = prices[lengths]
-    fitting = np.searchsorted(lengths, np.arange(capacity + 1), "right")
+    too_long = len(lengths) - np.searchsorted(lengths[::-1], np.arange(capacity + 1), "right")
     for room in range(1, capacity + 1):
-        if n := fitting[room]:
-            values = worth[room - lengths[:n]] + own[:n]
+        if (skip := too_long[room]) < len(lengths):
+            values = worth[room - lengths[skip:]] + own[skip:]
             best = int(values.argmax())
-            worth[room], first[room] = values[best], lengths[best]
-    return worth, first
+            worth[room], first[room] = values[best], int(lengths[skip + best])
+    return first
 
 
-def _configuration(length: int, first: np.ndarray, capacity: int) -> dict[int, int]:
-    """The best filled sequence that holds a piece of this length."""
-    out, room = {length: 1}, capacity - length
-    while (take := int(first[room])):
-        out[take] = out.get(take, 0) + 1
-        room -= take
-    return out
+def _cover(counts: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[dict[tuple[int, ...], float], np.ndarray]:
+    """Configurations that hold all pieces, each the best by `prices` for its longest piece,
+    and how much room each length's sequences leave unused on average (as a share).
 
-
-def solve_weights(counts: np.ndarray, capacity: int, rounds: int = 30) -> dict[tuple[tuple[int, int], ...], float]:
-    """A fractional solution of the configuration program by multiplicative weights.
-
-    Lengths start at the price of their share of a sequence. Each round prices
-    configurations by knapsack, uses the best one for every length, and lowers
-    the price of lengths covered more than others. The average over the rounds
-    says how often each configuration is used.
+    Where a length is used up, the knapsack is solved again for the lengths that are left.
+    """
+    left, uses, unused = counts.astype(float), {}, np.zeros(capacity + 1)
+    while left.any():
+        first = _best_fill(np.where(left > 0, prices, 0.0), capacity)
+        for length in np.flatnonzero(left)[::-1].tolist():
+            while left[length] > 0:
+                inside, room = [length], capacity - length
+                while take := first[room]:
+                    inside.append(take)
+                    room -= take
+                copies = {size: inside.count(size) for size in inside}
+                times = min(left[size] / n for size, n in copies.items())
+                if not times:                    # something in it is used up
+                    break
+                for size, n in copies.items():
+                    left[size] = max(left[size] - times * n, 0.0) if left[size] > times * n * (1 + 1e-12) else 0.0
+                    unused[size] += times * n * room / capacity
+                key = tuple(sorted(inside, reverse=True))
+                uses[key] = uses.get(key, 0.0) + times
+    return uses, unused / np.maximum(counts, 1)
+
+
+def solve_weights(counts: np.ndarray, capacity: int, rounds: int = 6) -> dict[tuple[int, ...], float]:
+    """A fractional solution of the configuration program by multiplicative weights: which
+    lengths share a sequence, and how many sequences are filled so. It holds every piece.
+
+    A length starts at the price of its share of a sequence, longer ones a little above it.
+    Each round covers all pieces with the configurations that the prices favour, then raises
+    the price of lengths whose sequences stayed partly empty. The round with the fewest
+    sequences counts; none can have fewer than the total length asks for.
     """
-    lengths = np.flatnonzero(counts)
-    prices = np.zeros(capacity + 1)
-    prices[lengths] = lengths / capacity
-    uses: dict[tuple[tuple[int, int], ...], float] = {}
-    for _ in range(rounds if len(lengths) else 0):
-        first = _best_fill(prices, capacity)[1]
-        left = counts.astype(float)
-        for length in lengths[::-1].tolist():
-            if left[length] <= 1e-9:
-                continue
-            inside = _configuration(length, first, capacity)
-            times = min(left[size] / copies for size, copies in inside.items())
-            if times <= 1e-9:                # what fits best is used up: the piece waits for another round
-                continue
-            for size, copies in inside.items():
-                left[size] -= times * copies
-            key = tuple(sorted(inside.items(), reverse=True))
-            uses[key] = uses.get(key, 0.0) + times / rounds
-        uncovered = left[lengths] / counts[lengths]
-        prices[lengths] *= np.exp(0.5 * (uncovered - uncovered.mean()) * lengths / capacity)
-    return uses
-
-
-def plan_sequences(counts: np.ndarray, capacity: int, rounds: int = 30) -> list[Configuration]:
+    share = np.arange(capacity + 1) / capacity
+    prices, best, fewest = share * (1 + 1e-3 * share), {}, np.inf
+    for _ in range(rounds):
+        uses, unused = _cover(counts, prices, capacity)
+        if (total := sum(uses.values())) < fewest:
+            best, fewest = uses, total
+        if fewest <= counts @ share * 1.0005:
+            break
+        prices = prices * np.exp(0.5 * unused)
+    return best
+
+
+def plan_sequences(counts: np.ndarray, capacity: int, rounds: int = 6) -> list[Configuration]:
     """Configurations and how often to use each, so that every piece has a place.
 
-    The fractional solution is rounded down; the pieces it leaves over go, longest
-    first, where the least sufficient room is left.
+    The fractional solution is rounded up while there are pieces to fill a configuration;
+    the few pieces then left go, longest first, where the least sufficient room is left.
     """
-    left, used = counts.astype(int), []
+    left, by_room = counts.astype(int), {}
     for inside, times in sorted(solve_weights(counts, capacity, rounds).items(), key=lambda x: (-x[1], x[0])):
-        whole = min(int(times), *(int(left[size]) // copies for size, copies in inside))
+        copies = {size: inside.count(size) for size in inside}
+        whole = min(int(np.ceil(times - 1e-9)), *(int(left[size]) // n for size, n in copies.items()))
         if whole:
-            for size, copies in inside:
-                left[size] -= whole * copies
-            used.append((tuple(size for size, copies in inside for _ in range(copies)), whole))
-    by_room: dict[int, list[Configuration]] = {}
-    for inside, times in used:
-        by_room.setdefault(capacity - sum(inside), []).append((inside, times))
+            for size, n in copies.items():
+                left[size] -= whole * n
+            by_room.setdefault(capacity - sum(inside), []).append((inside, whole))
     for length in np.flatnonzero(left)[::-1].tolist():
         waiting = int(left[length])
         while waiting:
@@ -201,20 +223,19 @@ def places(plan: list[Configuration]) -> Places:
 
 
 def _ranked(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0, without bringing a length together:
-    numbers within the part of the table that one task wrote, plus the counts of earlier parts."""
+    """Number the pieces of each length from 0, without bringing a length together: their
+    numbers within the task that made them, plus the counts of earlier tasks."""
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     counts = pieces.groupBy("length", "part").count().select(
         "length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
-    within = Window.partitionBy("length", "part").orderBy("row")
-    return (pieces.withColumn("own", F.row_number().over(within) - 1).join(counts, ["length", "part"])
-            .withColumn("rank", F.col("own") + F.col("earlier")).drop("own", "earlier", "part", "row"))
+    return pieces.join(counts, ["length", "part"]).withColumn("rank", F.col("nth") + F.col("earlier"))
 
 
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
-    """`pieces` (doc_id, piece, start, length, ids; length at most `capacity`)
-    with sequence_id and offset: sequences hold their pieces without gaps from 0."""
-    pieces = saved(pieces.withColumns({"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}), "pieces")
+    """`pieces`, as `token_pieces` gives them (length at most `capacity`), with sequence_id and
+    offset: sequences hold their pieces without gaps from 0. Other columns stay as they are."""
+    names = [c for c in pieces.columns if c != "nth"]
+    pieces = saved(pieces.withColumn("part", F.spark_partition_id()), "pieces")
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():       # at most `capacity` rows
         counts[length] = n
@@ -230,7 +251,6 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(found.sequence[at] + run_at), pa.array(found.offset[at] + nth * length)],
                                           names=["sequence_id", "offset"])
 
-    names = ["doc_id", "piece", "start", "length", "ids"]
     return _ranked(pieces).select(*names, place("length", "rank").alias("place")).select(*names, "place.*")
 
 

@@ -45,8 +45,9 @@ def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token pieces and their places in sequences of 2,048 tokens."""
-    packed = packing.pack_documents(read_table(spark, tables_dir, "documents"), word_tokenizer(), capacity=2048)
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    pieces = packing.token_pieces(read_table(spark, tables_dir, "documents"), word_tokenizer(), capacity=2048)
+    packed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def word_tokenizer() -> str:
