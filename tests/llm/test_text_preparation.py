@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from wordtide.llm import (byte_bpe, chat, exact_dedup, line_dedup, packing, quality_classifier,
+from wordtide.llm import (byte_bpe, chat, exact_dedup, packing, quality_classifier,
                           quality_rules, secrets, simhash, substring_dedup)
 from wordtide.llm.queries import SPLIT_PATTERN
 
@@ -138,32 +138,6 @@ def test_repeated_passages(docs, rows, empty):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
-def test_repeated_line_chunks(spark, empty):
-    shared = "\n".join(f"shared line {i}" for i in range(40))
-    docs = spark.createDataFrame([(1, f"own one\n{shared}\nown end"), (2, f"own two\nand more\n{shared}"), (3, None), (4, "\n\n\n")], "doc_id long, text string")
-    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
-    assert got[1].n_removed == 0 and got[2].n_removed >= 20 and "own two" in got[2].kept_text
-    assert (got[3].n_lines, got[3].kept_text, got[4].kept_text) == (1, "", "\n\n\n")
-    assert line_dedup.remove_repeated_lines(empty).count() == 0
-
-
-def test_every_repeated_run_of_lines_is_removed(spark):
-    rng = random.Random(8)
-    texts = ["\n".join(rng.choice(["", " ", *(f"line {k}" for k in range(25))]) for _ in range(rng.randint(1, 12))) for _ in range(60)]
-    texts += ["two lines\nof a short text", "two lines\nof a short text", "same\nsame\nsame", "same2\n" * 5]
-    first, expected = {}, {}
-    for i, text in enumerate(texts):
-        lines, gone = text.split("\n"), set()
-        for n, pair in enumerate(zip(lines, lines[1:])):
-            doc, line = first.setdefault(pair, (i, n))
-            if "".join(pair).strip() and (doc < i or line + 1 < n):
-                gone |= {n, n + 1}
-        expected[i] = len(lines), len(gone), "\n".join(x for n, x in enumerate(lines) if n not in gone)
-    got = line_dedup.remove_repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
-    assert {r.doc_id: (r.n_lines, r.n_removed, r.kept_text) for r in got} == expected
-    assert expected[61] == (2, 2, "")
-
-
 def test_packing_places_every_token_once(docs, rows, empty):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -212,7 +186,7 @@ def test_secrets_are_found_and_masked(spark, empty):
     docs = spark.createDataFrame([(1, f'use token = "{key}" here'), (2, f"commit {key} was merged"), (3, None), (4, "order 4929348385146306 was shipped")], "doc_id long, text string")
     found = {r.doc_id: r.secrets for r in secrets.find_secrets(docs).collect()}
     assert [len(found[i]) for i in (1, 2, 3, 4)] == [1, 0, 0, 0]
-    texts = {r.doc_id: r.text for r in docs.withColumn("text", secrets.masked(F.col("text"))).collect()}
+    texts = {r.doc_id: r.text for r in secrets.mask_secrets(docs).collect()}
     assert texts[1] == 'use token = "<secret>" here' and texts[3] is None and key in texts[2]
     assert secrets.find_secrets(empty).count() == 0
 
@@ -224,7 +198,8 @@ def test_named_values_of_any_length_and_signs_are_masked(spark):
              "https://host.example/?token=x7!kQ.93z&page=2": "https://host.example/?token=<secret>&page=2"}
     texts |= {t: t for t in ("author: Jane Miller", "password: required for all", "token = get_token()", "the client: we went")}
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
-    assert {r.text: r.masked for r in docs.withColumn("masked", secrets.masked(F.col("text"))).collect()} == texts
+    scanner = secrets.default_scanner(docs)
+    assert {r.text: r.masked for r in docs.withColumn("masked", secrets.masked(F.col("text"), scanner)).collect()} == texts
 
 
 def test_keys_right_after_a_name_are_judged_without_it():

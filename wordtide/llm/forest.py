@@ -26,7 +26,7 @@ def _grow_tree(x: np.ndarray, y: np.ndarray, rng: np.random.Generator, depth: in
         nodes.append([-1, 0.0, 0, 0, share])
         best = (share * (1 - share) * len(rows) - 1e-9, -1, 0.0)
         if deep and 0 < share < 1:
-            for f in rng.choice(x.shape[1], max(1, round(x.shape[1] ** 0.5)), replace=False):
+            for f in rng.choice(x.shape[1], -(-x.shape[1] // 3), replace=False):
                 values = x[rows, f]
                 order = np.argsort(values, kind="stable")
                 v, ones = values[order], np.cumsum(y[rows][order])

@@ -26,8 +26,16 @@ PLAIN_VALUES = ["None", "null", "true", "false", "required", "string", "str", "o
                 "your_password", "my_token", "<password>", "${TOKEN}", "{{ secret }}", "$PASSWORD", "getpass()", "os.environ[", "config.token",
                 "settings.secret", "self.password", "read_token(", "0", "1", "12", "2024", "****", "...", "-"]
 
+#: Where keys stand that show what they are.
+KEY_PLACES = ["{x}", "see {x} for more", "key {x}", "aws_access_key_id = {x}", "login with {x} now", "'{x}'", "Authorization: Bearer {x}", "curl -u {x}:"]
+#: Ordinary code around names of secrets; {a} and {b} are any words.
+CODE = ["{a} = Auth({b})", "auth = {A}Auth({b}, {a})", "client = {a}.client('{b}')", "token: Optional[str] = None", "def {a}(token: str, password: str) -> {B}:",
+        "self.secret = secret", "self.{a}_token = {b}_token", "password = request.{a}['password']", "if token == {a}.token:", "token = {a}.get('{b}')",
+        "access: List[{A}] = []", "private: bool = False", "client = {A}{B}(config)", "secret = os.environ['{a}']", "auth={a}.auth, {b}=1", "const token = await {a}({b});",
+        "password = input('{a}: ')", "credentials = load_{a}(path)", "token_type: '{a}'", "client: {A}Client[{B}]", "authorize({a}={b})", "passwords = [{a} for {a} in {b}]", "auth = {A}({b})", "client = {a}.{b}('{a}", "token = {A}{B}()", "secret = {a}[0]", "client = {A}.{b}", "auth: {a}.{B} | {b}.{A}", "ssh://{a}@host.example/{b}"]
 
-def example_findings(n: int = 4000, seed: int = 11) -> list[tuple[str, int, int, bool]]:
+
+def example_findings(n: int = 6000, seed: int = 11) -> list[tuple[str, int, int, bool]]:
     """(text, start, end, is_secret) for `n` made-up candidates, half of them secrets."""
     rng = random.Random(seed)
     pick = lambda letters, size: "".join(rng.choices(letters, k=size))
@@ -45,7 +53,7 @@ def example_findings(n: int = 4000, seed: int = 11) -> list[tuple[str, int, int,
         return rng.choice([
             lambda: word().capitalize() + str(rng.randint(1, 2030)) + rng.choice(["", *"!?#$%&*."]), lambda: word() + pick(string.digits, rng.randint(1, 4)),
             lambda: pick(ALNUM + "!#$%*+-.:?@^_~", rng.randint(6, 24)) + rng.choice(ALNUM), lambda: pick(ALNUM, rng.randint(6, 15)),
-            lambda: rng.choice("-_.!").join(word().capitalize() for _ in range(rng.randint(2, 4))),
+            lambda: rng.choice("-_!").join(word().capitalize() for _ in range(rng.randint(2, 4))),
             lambda: word().replace("a", "@").replace("o", "0").replace("e", "3").capitalize() + rng.choice("!#$1")])()
 
     def other() -> str:
@@ -57,8 +65,32 @@ def example_findings(n: int = 4000, seed: int = 11) -> list[tuple[str, int, int,
             lambda: "".join(rng.choices(WORDS, k=3)) + str(rng.randint(1, 99)),
             lambda: "x" * rng.randint(16, 24) + "1", lambda: f"2024-0{rng.randint(1, 9)}-1{rng.randint(0, 9)}-{pick(string.digits, 8)}"])()
 
+    def shown() -> tuple[str, str]:
+        """A key that shows what it is, and its place."""
+        part = lambda size: pick(ALNUM + "-_", size)
+        return rng.choice([
+            lambda: (rng.choice(["ghp_", "gho_", "ghs_", "glpat-", "npm_", "sk_live_", "xoxb-", "AIza"]) + pick(ALNUM, rng.randint(20, 40)), rng.choice(KEY_PLACES)),
+            lambda: (rng.choice(["AKIA", "ASIA"]) + pick(string.ascii_uppercase + string.digits, 16), rng.choice(KEY_PLACES)),
+            lambda: (f"eyJ{part(30)}.eyJ{part(60)}.{part(43)}", rng.choice(KEY_PLACES)),
+            lambda: (password().replace("@", "").replace("/", "") or "x", rng.choice(["postgres", "mysql", "mongodb+srv", "redis", "https"]) + "://user:{x}@host.example/data"),
+            lambda: ("ghp_" + pick(ALNUM, 36), "https://{x}@host.example/data"),
+            lambda: ("\n".join(pick(ALNUM + "+/", 64) for _ in range(rng.randint(3, 8))), "-----BEGIN " + rng.choice(["RSA ", "EC ", ""]) + "PRIVATE KEY-----\n{x}\n-----END"),
+        ])()
+
+    def code() -> str:
+        a, b = rng.choice([*WORDS, syllables()]), rng.choice(WORDS)
+        return rng.choice(CODE).format(a=a, b=b, A=a.capitalize(), B=b.capitalize())
+
     out = []
     for i in range(n):
+        if i % 8 == 3:
+            value, place = shown()
+            out.append((place.replace("{x}", value), start := place.index("{x}"), start + len(value), True))
+            continue
+        if i % 8 == 4:
+            line = code()
+            out.append((line, 0, len(line), False))
+            continue
         value = secret() if i % 2 else other()
         place = rng.choice(SECRET_PLACES if i % 2 else OTHER_PLACES).replace("{name}", rng.choice(NAMES))
         if i % 4 == 1:
