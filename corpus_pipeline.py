@@ -33,8 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mask; every document stays."""
-    docs = docs.withColumn("text", secrets.masked(F.col("text")))
-    return docs.withColumn("n_chars", F.length("text").cast("long"))
+    return secrets.mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
