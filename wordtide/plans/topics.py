@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from wordtide.functions.text import words
 from wordtide.operators.components import connected_components
 from wordtide.operators.words import top_k
-from wordtide.plans.feed import daily_words, feed_arrivals, word_totals_by_user
+from wordtide.operators.variants import common_forms
+from wordtide.plans.feed import daily_words, feed_arrivals, word_totals, word_totals_by_user
 from wordtide.session import work_path
 
 
@@ -75,3 +76,8 @@ def hashtag_communities(spark: SparkSession, tables_dir: str, least: int = 3, sh
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
     return (roots.join(names, "root").join(degree, "node").join(totals.withColumnRenamed("tag", "node"), "node")
                  .select(F.col("node").alias("tag"), "community", "n_tweets", "n_links"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rare spellings in the feed's vocabulary, each with the common word it most likely stands for."""
+    return common_forms(word_totals(spark, tables_dir))
