@@ -202,13 +202,13 @@ def test_named_values_of_any_length_and_signs_are_masked(spark):
     assert {r.text: r.masked for r in docs.withColumn("masked", secrets.masked(F.col("text"), scanner)).collect()} == texts
 
 
-def test_keys_right_after_a_name_are_judged_without_it():
+def test_keys_right_after_a_name_are_judged_without_it(empty):
     # The key below is made up for this test.
-    key, forest = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", secrets.default_forest()
+    key, scanner = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", secrets.default_scanner(empty)
     for text, is_secret in ((f"api_key={key}", True), (f"https://host.example/?token={key}&page=2", True), (f"checksum={key}", False)):
         start = text.index(key)
         assert secrets.candidates(text) == [(start, start + len(key))]
-        assert secrets.scan(text, forest)[1] == [(start, start + len(key))] * is_secret
+        assert secrets.scan(text, scanner)[1] == [(start, start + len(key))] * is_secret
 
 
 def test_classifier_on_held_out_documents(spark):

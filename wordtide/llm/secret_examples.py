@@ -32,7 +32,7 @@ KEY_PLACES = ["{x}", "see {x} for more", "key {x}", "aws_access_key_id = {x}", "
 CODE = ["{a} = Auth({b})", "auth = {A}Auth({b}, {a})", "client = {a}.client('{b}')", "token: Optional[str] = None", "def {a}(token: str, password: str) -> {B}:",
         "self.secret = secret", "self.{a}_token = {b}_token", "password = request.{a}['password']", "if token == {a}.token:", "token = {a}.get('{b}')",
         "access: List[{A}] = []", "private: bool = False", "client = {A}{B}(config)", "secret = os.environ['{a}']", "auth={a}.auth, {b}=1", "const token = await {a}({b});",
-        "password = input('{a}: ')", "credentials = load_{a}(path)", "token_type: '{a}'", "client: {A}Client[{B}]", "authorize({a}={b})", "passwords = [{a} for {a} in {b}]", "auth = {A}({b})", "client = {a}.{b}('{a}", "token = {A}{B}()", "secret = {a}[0]", "client = {A}.{b}", "auth: {a}.{B} | {b}.{A}", "ssh://{a}@host.example/{b}"]
+        "password = input('{a}: ')", "credentials = load_{a}(path)", "token_type: '{a}'", "client: {A}Client[{B}]", "authorize({a}={b})", "passwords = [{a} for {a} in {b}]", "auth = {A}({b})", "client = {a}.{b}('{a}", "token = {A}{B}()", "secret = {a}[0]", "client = {A}.{B}", "private = {A}.{B} + {B}.{a}", "auth: {a}.{B} | {b}.{A}", "ssh://{a}@host.example/{b}"]
 
 
 def example_findings(n: int = 6000, seed: int = 11) -> list[tuple[str, int, int, bool]]:
@@ -78,8 +78,8 @@ def example_findings(n: int = 6000, seed: int = 11) -> list[tuple[str, int, int,
         ])()
 
     def code() -> str:
-        a, b = rng.choice([*WORDS, syllables()]), rng.choice(WORDS)
-        return rng.choice(CODE).format(a=a, b=b, A=a.capitalize(), B=b.capitalize())
+        a, b = (rng.choice([*WORDS, syllables()]) + rng.choice(["", "", "", str(rng.randint(1, 9))]) for _ in "ab")
+        return rng.choice(CODE).format(a=a, b=b, A=a.capitalize(), B=rng.choice([b.capitalize(), b.upper()]))
 
     out = []
     for i in range(n):

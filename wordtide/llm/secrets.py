@@ -31,7 +31,8 @@ AFTER_VALUE = "\"'`,;.)]}>"                   # signs that end a value without q
 IN_ADDRESS = re.compile(r"[?&][\w.-]*$")     # before a key word: its value ends at the next & or #
 PASSWORD = re.compile(r"(?:passw|passphrase|pwd)[\w.-]*[\"'`\]]*\s*[=:]", re.I)
 CALL = re.compile(r"[A-Za-z_][\w.]*[(\[]")
-EXPRESSION = re.compile(r"^[$<{%(\[]|^[a-z_]+(?:\.[a-z_]+)+$|^(?:your|my|the)[_-]", re.I)
+ATTRIBUTE = re.compile(r"[A-Za-z_]\w*(?:\.[A-Za-z_]\w*)+$")
+EXPRESSION = re.compile(r"^[$<{%(\[]|^(?:your|my|the)[_-]", re.I)
 PLAIN_WORDS = re.compile(r"commit|sha|md5|hash|checksum|digest|order|file|call|http|uuid|\bid\b", re.I)
 #: How keys of common services start, and signed web tokens.
 KNOWN_FORMAT = re.compile(r"gh[pousr]_|github_pat_|glpat-|xox[abeprs]-|[rs]k_live_|npm_|AIza|A[KS]IA[A-Z0-9]{16}$|eyJ[\w-]+\.[\w-]+\.")
@@ -114,7 +115,7 @@ def features(text: str, start: int, end: int, language: Language) -> list[float]
             bool(KNOWN_FORMAT.match(value)), bool(re.search(r"://[^\s:/@]*:$", before)), before.rstrip().endswith("PRIVATE KEY-----"),
             bool(KEY_WORDS.search(before)), bool(PLAIN_WORDS.search(before)),
             bool(re.search(r"[=:]\s*[\"']?$", before)), bool(re.search(r"[\"']$", before)), bool(re.search(r"=\s*[\"']?$", before)),
-            bool(PASSWORD.search(before)), bool(EXPRESSION.search(value)), bool(CALL.match(value)), value.count(" ")]
+            bool(PASSWORD.search(before)), bool(EXPRESSION.search(value)), bool(CALL.match(value)), bool(ATTRIBUTE.match(value)), value.count(" ")]
 
 
 def train(findings: Iterable[tuple[str, int, int, bool]], language: Language) -> Scanner:
