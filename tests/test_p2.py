@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from wordtide.operators import p2
+from wordtide.plans import feed, sketches
 
 PAPER_EXAMPLE = [0.02, 0.15, 0.74, 3.39, 0.83, 22.37, 10.15, 15.43, 38.62, 15.92,
                  34.60, 10.28, 1.47, 0.40, 0.05, 11.39, 0.27, 0.42, 0.09, 11.37]
@@ -56,3 +59,20 @@ def test_large_nullable_integer_keys_pass_through(spark):
     df = spark.createDataFrame(rows, "user_id long, seq long, value double")
     got = p2.approx_running_median(df, "value", "seq", by=["user_id"]).select("user_id").distinct().collect()
     assert {r.user_id for r in got} == {base + 1, None}
+
+
+def test_estimates_and_their_errors_by_language(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    series = {}
+    for r in feed.running_median_unique_words_by_lang(spark, folder).orderBy("seq").collect():
+        series.setdefault(r.lang, []).append(r)
+    estimates, errors = {}, {}
+    for lang, rows in series.items():
+        state = p2.P2Median()
+        own = [state.add(float(r.n_unique)) for r in rows]
+        estimates |= {(lang, r.seq): x for r, x in zip(rows, own)}
+        off = [abs(x - r.median) for r, x in zip(rows, own)]
+        errors[lang] = (len(off), pytest.approx(sum(off) / len(off)), pytest.approx(max(off)), pytest.approx(off[-1]))
+    found = sketches.approx_running_median_unique_by_lang(spark, folder).collect()
+    assert {(r.lang, r.seq): r.approx_median for r in found} == pytest.approx(estimates)
+    assert {r.lang: tuple(r)[1:] for r in sketches.running_median_error_by_lang(spark, folder).collect()} == errors
