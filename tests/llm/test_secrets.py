@@ -1,4 +1,4 @@
-"""The secret scan on places that its examples don't use. All keys and passwords are made up."""
+"""The secret scan on typical places of keys and on ordinary code, like those in its examples. All keys and passwords are made up."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ def scanner(spark):
     return secrets.default_scanner(docs)
 
 
-def test_precision_and_recall_on_unseen_places(scanner):
+def test_precision_and_recall_on_typical_places(scanner):
     rng, found, wrong, missed = random.Random(9), 0, [], []
     for _ in range(20):
         for template in SECRET:
