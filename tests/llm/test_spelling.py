@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from wordtide.llm import spelling
 from wordtide.llm.spelling import group_variants, letter_runs
+from wordtide.llm.storage import saved
 
 
 def one_edit(a, b):
@@ -56,3 +58,9 @@ def test_letter_runs_and_empty_tables(spark):
     assert sorted(r.word for r in letter_runs(docs, 7).collect()) == sorted(
         ["Überall", "strassen", "laternen", "wonderfully", "xxabcdefg", "abcdefgh"])
     assert group_variants(letter_runs(docs.limit(0))).collect() == []
+
+
+def test_tables_with_a_row_for_each_letter_are_not_broadcast(spark):
+    words = saved(spark.createDataFrame([("letters",), ("leters",)], "word string"), "few-words")      # a small file
+    plan = spelling._edits(words, spelling.FIRST_LETTERS)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -5,6 +5,10 @@ prefix. Every word walks the trie with one edit allowed: a state is a word, how
 has been read, and the node reached. Each level joins all states with the edges that
 spell the next letters of their words, twice as many letters as on the level before,
 until a state reaches the end of a word.
+
+Edges and steps have a row for each letter of the vocabulary, but Spark takes their size
+from the file of words they are made from. The joins therefore ask for a sort-merge join,
+or Spark would send tables of gigabytes to every task.
 """
 
 from __future__ import annotations
@@ -71,7 +75,7 @@ def _edits(words: DataFrame, letters: int) -> DataFrame:
     own = own.select("word", "node", "letter", F.explode("ways").alias("way")).select("word", "node", "letter", "way.*")
     wanted = F.when(F.col("replaced"), (F.col("letter") != END) & (F.col("other") > F.col("letter"))).otherwise(
         F.col("other") != F.col("letter"))       # of equal letters in a row, only the last counts as the extra one
-    return own.join(steps, ["node", "label"]).where(wanted).select("word", F.col("after").alias("at"), F.col("next").alias("node"))
+    return own.join(steps.hint("merge"), ["node", "label"]).where(wanted).select("word", F.col("after").alias("at"), F.col("next").alias("node"))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -87,7 +91,7 @@ def near_words(words: DataFrame) -> DataFrame:
             break
         letters *= 2
         own = states.withColumn("label", _label(F.concat("word", F.lit(END)), F.col("at"), letters))
-        states = saved(own.join(_edges(words, letters), ["node", "label"]).select(
+        states = saved(own.join(_edges(words, letters).hint("merge"), ["node", "label"]).select(
             "word", (F.col("at") + letters).alias("at"), F.col("next").alias("node")), "frontier")
     ends = words.select(F.col("word").alias("near"), F.xxhash64(F.concat("word", F.lit(END))).alias("node"))
     pairs = reduce(DataFrame.union, ended).join(ends, "node").where(F.levenshtein("word", "near", 1) == 1)
