@@ -8,7 +8,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from wordtide.operators import medians
+from wordtide.operators import median_windows, medians
 from wordtide.operators.median_windows import running_median_windowed
 
 # values in order -> running medians
@@ -192,3 +192,10 @@ def test_nan_and_null_count_nowhere_for_any_block_count(spark):
         for method in (medians.running_median, running_median_windowed):
             found = method(df, "v", "seq", blocks=blocks).orderBy("seq").collect()
             assert [r.median for r in found] == expected, (method.__name__, blocks)
+
+
+def test_a_histogram_median_calls_no_python_for_each_group(spark):
+    hist = spark.range(300).selectExpr("id % 100 as key", "id as value", "1 as n")
+    found = median_windows.histogram_median_ranged(hist, "value", "n", by=["key"])
+    assert "Pandas" not in found._jdf.queryExecution().toString()
+    assert {r.key: r.median for r in found.collect()} == {k: k + 100.0 for k in range(100)}

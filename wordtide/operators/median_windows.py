@@ -31,7 +31,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -243,96 +243,38 @@ def running_median_windowed(df: DataFrame, value: str, order: str, by: Sequence[
 
 # --- median of a histogram, in value ranges ---------------------------------
 
-def _weight_kernel(cuts_b):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cuts = cuts_b.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            parts = []
-            for label, g in pdf.groupby("_kl", sort=False):
-                ids = _range_ids(label, g["_v"].to_numpy(dtype=np.float64), cuts)
-                w = pd.DataFrame({"_r": ids, "_n": g["_n"].to_numpy()}).groupby("_r", as_index=False)["_n"].sum()
-                w.insert(0, "_kl", label)
-                parts.append(w)
-            yield pd.concat(parts, ignore_index=True)
-    return run
-
-
-def _middle_ranges(key: tuple, weights: pd.DataFrame) -> pd.DataFrame:
-    """Per key: the value range holding each middle rank, the rank inside it,
-    and the key's total."""
-    w = weights.sort_values("_r")
-    total = int(w["_n"].sum())
-    cum = np.cumsum(w["_n"].to_numpy())
-    rng = w["_r"].to_numpy()
-    out = []
-    for which, rank in (("lo", (total + 1) // 2), ("hi", total // 2 + 1)):
-        i = int(np.searchsorted(cum, rank, side="left"))
-        before = int(cum[i - 1]) if i > 0 else 0
-        out.append((key[0], which, int(rng[i]), rank - before, total))
-    return pd.DataFrame(out, columns=["_kl", "_which", "_r", "_k", "_total"])
-
-
-def _pick_kernel(rows: pd.DataFrame) -> pd.DataFrame:
-    """One (key, range) group: the value at each requested rank inside it."""
-    # Each histogram row arrives once per rank asked of this range; count one copy.
-    once = rows[rows["_which"] == rows["_which"].iloc[0]]
-    vals = once[["_v", "_n"]].groupby("_v", as_index=False)["_n"].sum().sort_values("_v")
-    cum = np.cumsum(vals["_n"].to_numpy())
-    v = vals["_v"].to_numpy()
-    picks = rows[["_kl", "_which", "_k", "_total"]].drop_duplicates()
-    out = [(label, which, float(v[int(np.searchsorted(cum, k, side="left"))]), int(total))
-           for label, which, k, total in zip(picks["_kl"], picks["_which"], picks["_k"], picks["_total"])]
-    return pd.DataFrame(out, columns=["_kl", "_which", "_x", "_total"])
-
-
 def histogram_median_ranged(hist: DataFrame, value: str, n: str = "n", by: Sequence[str] = (),
                             median_col: str = "median", count_col: str | None = None,
-                            blocks: int | None = None, seed: int = 17) -> DataFrame:
+                            blocks: int | None = None) -> DataFrame:
     """Exact median of each group's histogram without holding a group's
-    distinct values in one place: weights are counted per value range, the
-    one or two ranges holding the middle ranks are found from those counts,
-    and only their values meet in one task."""
+    distinct values in one place: the histogram is range-partitioned by
+    (group, value), the one or two partitions holding a group's middle ranks
+    are found from the partitions' weights, and only their values are ranked."""
     spark = hist.sparkSession
     keys = list(by)
     if blocks is None:
         blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    h = (hist.where(F.col(value).isNotNull() & (F.col(n) > 0))
-             .select(*keys, _key_label(keys).alias("_kl"), F.col(value).cast("double").alias("_v"),
-                     F.col(n).cast("long").alias("_n")))
     ensure_checkpoint_dir(spark)
-    h = h.checkpoint(eager=True)
-    cuts_b = spark.sparkContext.broadcast(_value_ranges(spark, h.select("_kl", "_v"), blocks, seed))
-    weights = (h.select("_kl", "_v", "_n").mapInPandas(_weight_kernel(cuts_b), "_kl string, _r long, _n long")
-                .groupBy("_kl", "_r").agg(F.sum("_n").alias("_n")))
-    wanted = weights.groupBy("_kl").applyInPandas(
-        _middle_ranges, "_kl string, _which string, _r long, _k long, _total long")
-    ranged = h.select("_kl", "_v", "_n").mapInPandas(
-        _range_column(cuts_b), "_kl string, _v double, _n long, _r long")
-    picked = (ranged.join(wanted, ["_kl", "_r"])
-                    .groupBy("_kl", "_r")
-                    .applyInPandas(_pick_kernel, "_kl string, _which string, _x double, _total long"))
-    med = picked.groupBy("_kl").agg(
-        ((F.max(F.when(F.col("_which") == "lo", F.col("_x"))) + F.max(F.when(F.col("_which") == "hi", F.col("_x"))))
-         / 2).alias(median_col),
-        F.max("_total").alias("_total"))
-    labels = h.select(*keys, "_kl").dropDuplicates(["_kl"])
-    out = labels.join(med, "_kl").drop("_kl")
-    if count_col:
-        out = out.withColumnRenamed("_total", count_col)
-        return out.select(*keys, count_col, median_col)
-    return out.select(*keys, median_col)
-
-
-def _range_column(cuts_b):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cuts = cuts_b.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            ids = np.empty(len(pdf), dtype=np.int64)
-            for label, idx in pdf.groupby("_kl", sort=False).indices.items():
-                ids[idx] = _range_ids(label, pdf["_v"].to_numpy(dtype=np.float64)[idx], cuts)
-            yield pdf.assign(_r=ids)
-    return run
+    source = (hist.where(F.col(value).isNotNull() & (F.col(n) > 0))
+                  .select(*keys, _key_label(keys).alias("_kl"), F.col(value).cast("double").alias("_v"),
+                          F.col(n).cast("long").alias("_n"))
+                  .persist(StorageLevel.MEMORY_AND_DISK))    # sampled, then moved
+    try:
+        h = (source.repartitionByRange(blocks, "_kl", "_v")
+                   .withColumn("_r", F.spark_partition_id())
+                   .checkpoint(eager=True))
+    finally:
+        source.unpersist()
+    group = Window.partitionBy("_kl")
+    earlier = group.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    weights = (h.groupBy("_kl", "_r").agg(F.sum("_n").alias("_w"))
+                .select("_kl", "_r", "_w", F.coalesce(F.sum("_w").over(earlier), F.lit(0)).alias("_before"),
+                        F.sum("_w").over(group).alias("_total"))
+                .withColumns({"_lo": F.expr("(_total + 1) div 2"), "_hi": F.expr("_total div 2 + 1")}))
+    middle = weights.where("_before < _hi and _before + _w >= _lo").drop("_w")
+    so_far = Window.partitionBy("_kl", "_r").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = h.join(middle, ["_kl", "_r"]).withColumn("_rank", F.col("_before") + F.sum("_n").over(so_far))
+    at = lambda rank: F.min(F.when(F.col("_rank") >= F.col(rank), F.col("_v")))
+    out = ranked.groupBy("_kl", *keys).agg(F.max("_total").alias(count_col or "_total"),
+                                           ((at("_lo") + at("_hi")) / 2).alias(median_col))
+    return out.select(*keys, *([count_col] if count_col else []), median_col)
