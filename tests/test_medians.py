@@ -199,3 +199,13 @@ def test_a_histogram_median_calls_no_python_for_each_group(spark):
     found = median_windows.histogram_median_ranged(hist, "value", "n", by=["key"])
     assert "Pandas" not in found._jdf.queryExecution().toString()
     assert {r.key: r.median for r in found.collect()} == {k: k + 100.0 for k in range(100)}
+
+
+def test_only_keys_of_several_blocks_ask_for_earlier_values(spark, monkeypatch):
+    asked, value_ranges = set(), median_windows._value_ranges
+    monkeypatch.setattr(median_windows, "_value_ranges", lambda spark, rows, *a: (
+        asked.update(r["_kl"] for r in rows.select("_kl").distinct().collect()), value_ranges(spark, rows, *a))[1])
+    df = spark.range(2000).selectExpr("if(id < 1000, 'long', concat('short', id)) as key", "id as seq", "id * 1.5D as value")
+    found = running_median_windowed(df, "value", "seq", by=["key"], blocks=4)
+    assert all(r.median == (r.seq * 0.75 if r.key == "long" else r.value) for r in found.collect())
+    assert '["long"]' in asked and len(asked) < 4

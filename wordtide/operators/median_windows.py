@@ -8,7 +8,8 @@ values within about n ranks of the prefix median, so each block only needs
 that window of the prefix, plus how many prefix values lie below it:
 
 1. Rows are range-partitioned by (key, order) into blocks (as in
-   `running_median`) and fixed with a reliable checkpoint.
+   `running_median`) and fixed with a reliable checkpoint. A key within one
+   block needs no earlier values, so steps 2 to 4 leave it out.
 2. Each key's values are cut into value ranges by boundaries taken from a
    small sample of the rows (bounded by the number of blocks); boundaries
    change balance only, never the result.
@@ -195,7 +196,9 @@ def running_median_windowed(df: DataFrame, value: str, order: str, by: Sequence[
     finally:
         source.unpersist()
     sc = spark.sparkContext
-    slim = blocked.select("_kl", "_block", "_v")
+    # A key within one block has no earlier blocks. The others are fewer than the blocks.
+    spanning = blocked.groupBy("_kl").agg(F.min("_block").alias("first"), F.max("_block").alias("last")).where("first < last")
+    slim = blocked.select("_kl", "_block", "_v").where(F.col("_kl").isin([r["_kl"] for r in spanning.select("_kl").collect()]))
     cuts_b = sc.broadcast(_value_ranges(spark, slim, blocks, seed))
 
     counts = (slim.mapInPandas(_count_kernel(cuts_b), "_kl string, _block int, _r long, _c long")
