@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wordtide.operators.medians import _key_label, _running_medians, block_count
+from wordtide.operators.medians import _key_label, _running_medians, block_count, kept
 from wordtide.session import ensure_checkpoint_dir
 
 # Value ranges per block, and sampled rows per value range. The per-key count
@@ -185,16 +185,13 @@ def running_median_windowed(df: DataFrame, value: str, order: str, by: Sequence[
     spark = df.sparkSession
     keys = list(by)
     ensure_checkpoint_dir(spark)
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)        # counted, sampled, then moved
-    try:
+    with kept(df) as source:                                 # counted, sampled, then moved
         blocks = blocks or block_count(source)
         blocked = (source.repartitionByRange(blocks, *keys, order)
                          .withColumn("_block", F.spark_partition_id())
                          .withColumn("_kl", _key_label(keys))
                          .withColumn("_v", F.when(~F.isnan(value), F.col(value)).cast("double"))
                          .checkpoint(eager=True))
-    finally:
-        source.unpersist()
     sc = spark.sparkContext
     # A key within one block has no earlier blocks. The others are fewer than the blocks.
     spanning = blocked.groupBy("_kl").agg(F.min("_block").alias("first"), F.max("_block").alias("last")).where("first < last")
